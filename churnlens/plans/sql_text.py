@@ -89,7 +89,7 @@ _STATE_OR_UNKNOWN = "COALESCE(estado, 'Não informado')"
 CUSTOMER_STATE = f"upper({strip(_STATE_OR_UNKNOWN)})"
 
 LABELLED = f"""
-asof AS (SELECT max(greatest(s, e)) AS as_of FROM parsed),
+observed AS (SELECT max(greatest(s, e)) AS as_of FROM parsed),
 labelled AS (
   SELECT p.*,
     CASE WHEN p.e IS NOT NULL OR COALESCE(lower({strip('p.status')}) = 'cancelado', false) THEN 'cancelou'
@@ -97,8 +97,8 @@ labelled AS (
   FROM parsed p
 ),
 dated AS (
-  SELECT l.*, CASE WHEN status_churn = 'cancelou' THEN e WHEN status_churn = 'ativo' THEN asof.as_of END AS ref
-  FROM labelled l, asof
+  SELECT l.*, CASE WHEN status_churn = 'cancelou' THEN e WHEN status_churn = 'ativo' THEN observed.as_of END AS ref
+  FROM labelled l, observed
 )"""
 
 # One row per contrato_id, kept by the current-state rule: a parsed cancellation
