@@ -47,3 +47,9 @@ def net_growth_rate(net: Column | str, base: Column | str, digits: int = 4) -> C
 def as_percent(rate: Column | str) -> Column:
     """A 4-decimal rate as a percentage with at most two decimals (0.0312 -> 3.12)."""
     return F.rint(col_of(rate) * F.lit(10000.0)) / F.lit(100.0) + F.lit(0.0)
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double money column computed in decimal, so the result does not
+    depend on how rows are split into partitions; returned as a double."""
+    return F.sum(col_of(c).cast("decimal(38,6)")).cast("double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.bands import TENURE_BANDS, band_label_of, band_ordinal
 from churnlens.functions.dates import month_label, month_sequence, month_start
-from churnlens.functions.metrics import as_percent, ratio, rounded_ratio
+from churnlens.functions.metrics import as_percent, exact_sum, ratio, rounded_ratio
 from churnlens.functions.text import normalize_status, squeeze_ws, state_label
 from churnlens.operators.contracts import CHURNED, churn_label, parse_contract_dates
 from churnlens.operators.conform import clean_plan_catalog
@@ -217,7 +217,7 @@ def revenue_lost_to_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     cancels = parsed.where(F.col("data_cancelamento").isNotNull()).join(prices, on="plano_id", how="left")
     per_month = cancels.groupBy(month_start("data_cancelamento").alias("m")).agg(
         F.count(F.lit(1)).alias("cancelamentos"),
-        F.coalesce(F.sum("preco_mensal"), F.lit(0.0)).alias("receita_perdida"),
+        F.coalesce(exact_sum("preco_mensal"), F.lit(0.0)).alias("receita_perdida"),
         F.count_if(F.col("preco_mensal").isNull()).alias("sem_preco"),
     )
     return (

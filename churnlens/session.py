@@ -10,6 +10,7 @@ and tests set their own.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +51,15 @@ def ensure_checkpoint_root(spark: SparkSession, default: str) -> str:
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder; fails when the session names none."""
+    """A path under the shared checkpoint folder.
+
+    A local-mode session (one machine, so a local folder is visible to every
+    task) without a checkpoint folder gets a fresh scratch folder; on a cluster
+    a missing setting is an error.
+    """
     root = checkpoint_root(spark)
+    if root is None and spark.sparkContext.master.startswith("local"):
+        root = ensure_checkpoint_root(spark, tempfile.mkdtemp(prefix="churnlens-"))
     if root is None:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; jobs that write need a shared folder visible to all executors"
