@@ -61,20 +61,14 @@ def parse_billing_month(c: Column | str) -> Column:
     """Normalise a billing month to yyyy-MM.
 
     Accepts yyyy-MM, yyyy/MM, MM/yyyy and yyyyMM after stripping white space,
-    with a month from 01 to 12. Anything else is null.
+    with a month from 01 to 12. Anything else is null. One rewrite puts every
+    accepted shape into yyyy-MM (groups of the branch that did not match add
+    nothing), and one match validates the result.
     """
     t = strip_ws(c)
-    ym = r"^([0-9]{4})[-/]?([0-9]{2})$"
-    my = r"^([0-9]{2})/([0-9]{4})$"
-    year = F.coalesce(
-        F.nullif(F.regexp_extract(t, ym, 1), F.lit("")),
-        F.nullif(F.regexp_extract(t, my, 2), F.lit("")),
-    )
-    month = F.coalesce(
-        F.nullif(F.regexp_extract(t, ym, 2), F.lit("")),
-        F.nullif(F.regexp_extract(t, my, 1), F.lit("")),
-    )
-    return F.when(month.between("01", "12") & year.isNotNull(), F.concat(year, F.lit("-"), month))
+    shapes = r"^([0-9]{4})[-/]?([0-9]{2})$|^([0-9]{2})/([0-9]{4})$"
+    normalised = F.regexp_replace(t, shapes, "$1$4-$2$3")
+    return F.when(normalised.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), normalised)
 
 
 def month_sequence(lo: Column, hi: Column) -> Column:
