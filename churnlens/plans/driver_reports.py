@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import drivers as d
+from churnlens.operators import model as model_ops
 from churnlens.plans import sql_text as q
 from churnlens.plans.conformed import (
     contracts_current,
@@ -17,6 +18,7 @@ from churnlens.plans.conformed import (
     tickets_conform_load,
     usage_conform_load,
 )
+from churnlens.session import shared_path
 from churnlens.sources.sinks import write_table
 
 
@@ -264,3 +266,19 @@ SELECT b.contrato_id, b.customer_id, b.status_churn, CAST(date_diff('day', b.s,
 FROM base b LEFT JOIN inv ON inv.contrato_id = b.contrato_id LEFT JOIN tks ON tks.contrato_id = b.contrato_id
 LEFT JOIN us ON us.contrato_id = b.contrato_id LEFT JOIN pr ON pr.plano_id = b.plano_id
 """
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+    """Train a churn classifier on 80% of labelled contracts and score every contract.
+
+    The fitted pipeline and its feature list are saved under ``model_dir``
+    (default: the shared folder of the session).
+    """
+    model, scored = model_ops.train_and_score(contract_feature_table(spark, data_dir), seed)
+    model_ops.save_model(model, model_dir or shared_path(spark, "models", "churn_risk"))
+    return scored
+
+
+def usage_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Customers clustered by usage, with the churn of each segment's contracts."""
+    return model_ops.usage_segments(usage_conform_load(spark, data_dir), base(spark, data_dir), k)
