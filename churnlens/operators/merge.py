@@ -80,3 +80,49 @@ def typed_current(kept_raw: DataFrame) -> DataFrame:
 def current_contracts(raw: DataFrame) -> DataFrame:
     """One typed current-state row per contrato_id."""
     return typed_current(merge_raw_contracts(raw))
+
+
+CUSTOMER_TRACKED = ("estado", "cidade")
+CUSTOMER_COLUMNS = ("customer_id", "nome", "idade", "genero", "cidade", "estado", "tipo_residencia", "renda_estimada")
+
+
+def merge_customer_dimension(existing: DataFrame | None, batch: DataFrame, load_date) -> DataFrame:
+    """Type-2 customer dimension: a customer arriving with another state or city closes
+    its current version on ``load_date`` and opens a new one.
+
+    Rows of one load are reduced to one version per customer (exact copies are
+    one row; of differing rows the greatest, comparing state, city and then the
+    other columns, is taken), so the merge is a keyed join of at most one
+    current row per customer on each side.
+    """
+    load = F.lit(load_date).cast("date")
+    row = F.struct(
+        F.col("estado").alias("_ordem_estado"),
+        F.col("cidade").alias("_ordem_cidade"),
+        *[F.col(c) for c in CUSTOMER_COLUMNS],
+    )
+    incoming = (
+        batch.select(*CUSTOMER_COLUMNS)
+        .groupBy("customer_id")
+        .agg(F.max(row).alias("r"))
+        .select(*[F.col(f"r.{c}").alias(c) for c in CUSTOMER_COLUMNS])
+    )
+    fresh = incoming.select(*CUSTOMER_COLUMNS, load.alias("valido_de"), F.lit(None).cast("date").alias("valido_ate"),
+                            F.lit(True).alias("atual"))
+    if existing is None:
+        return fresh
+    history = existing.where(~F.col("atual"))
+    current = existing.where(F.col("atual"))
+    tracked = [F.col(f"i.{c}").eqNullSafe(F.col(f"c.{c}")) for c in CUSTOMER_TRACKED]
+    same = tracked[0]
+    for t in tracked[1:]:
+        same = same & t
+    paired = current.alias("c").join(incoming.alias("i"), F.col("c.customer_id") == F.col("i.customer_id"), "full")
+    kept = paired.where(F.col("i.customer_id").isNull() | same).select("c.*").where(F.col("customer_id").isNotNull())
+    closed = paired.where(F.col("c.customer_id").isNotNull() & F.col("i.customer_id").isNotNull() & ~same).select(
+        *[F.col(f"c.{c}") for c in CUSTOMER_COLUMNS], F.col("c.valido_de"), load.alias("valido_ate"),
+        F.lit(False).alias("atual"),
+    )
+    opened_ids = paired.where(F.col("c.customer_id").isNull() | ~same).select(F.col("i.customer_id").alias("customer_id"))
+    opened = fresh.join(opened_ids, "customer_id", "left_semi")
+    return history.unionByName(kept).unionByName(closed).unionByName(opened)

@@ -147,3 +147,19 @@ def conformed_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def month_of(col: str) -> F.Column:
     return F.date_format(F.col(col), "yyyy-MM")
+
+
+def customer_dim_merge(spark: SparkSession, data_dir: str, existing_dir: str | None = None, load_date=None) -> DataFrame:
+    """Merge the customer table into a type-2 customer dimension.
+
+    With ``existing_dir`` the stored dimension is the starting point; the load
+    date defaults to the last observed contract date of the data.
+    """
+    from churnlens.operators.contracts import last_observed_date, parse_contract_dates
+    from churnlens.operators.merge import merge_customer_dimension
+
+    tables = Tables(spark, data_dir)
+    if load_date is None:
+        load_date = last_observed_date(parse_contract_dates(tables.contracts)).first()["as_of"]
+    existing = spark.read.parquet(existing_dir) if existing_dir else None
+    return merge_customer_dimension(existing, tables.customers, load_date)
