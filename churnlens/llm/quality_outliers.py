@@ -27,17 +27,18 @@ LEAST_ROWS = 200  # a smaller group is judged with its language, a smaller langu
 STEPS = 3  # concentration steps
 CUTOFF = 100.0  # squared distance; generous, since clean texts have heavier tails than a normal distribution
 CHI_SQUARE_MEDIAN = 4.35  # of five degrees of freedom
-STATISTICS = ("length", "word_length", "symbols", "repetition", "capitals")
+STATISTICS = ("x_length", "x_word_length", "x_symbols", "x_repetition", "x_capitals")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 FLOOR = (0.05, 0.003, 0.001, 0.003, 0.001)  # variance added to each statistic, so that constant ones stay usable
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add word, symbol and repetition counts of each whole text; a null text has none of anything."""
+    """Add ``COUNTS`` of each whole text, in place of columns so named; a null text has none of anything."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(f"[^{SPACE[1:]}"))
     counted = docs.withColumn("words_", words(F.col(text)))
     return counted.select(
-        *docs.columns,
+        *[c for c in docs.columns if c not in COUNTS],
         F.size("words_").cast("long").alias("n_words"),
         F.length(F.regexp_replace(body, f"{SPACE}+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(body, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),

@@ -28,3 +28,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def fold_of(doc_id: str, folds: int) -> Column:
     """A fixed fold of a document: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string")) % F.lit(folds)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """About ``rows`` labelled documents at most, chosen by a hash of their id.
+
+    The label side holds no more than that many rows, so it is broadcast and the
+    texts stay where they are.
+    """
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
+    share = min(1.0, rows / max(1, known.count()))
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.join(F.broadcast(picked), "doc_id")

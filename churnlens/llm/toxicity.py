@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.store import fold_of, read_table
+from churnlens.llm.store import fold_of, labelled_sample, read_table, written
 
 FIT_ROWS = 20_000  # labelled texts that the lexicon and the curve are fitted on, at most
 LEXICON_SIZE = 5_000  # entries kept, strongest first
@@ -217,22 +217,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", in
     return docs.withColumn(into, score(F.coalesce(F.col(text), F.lit(""))))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = FIT_ROWS) -> DataFrame:
-    """About ``rows`` labelled documents at most, chosen by a hash of their id.
-
-    The label side holds no more than that many rows, so it is broadcast and the
-    texts stay where they are.
-    """
-    known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
-    share = min(1.0, rows / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document after learning from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold_of("doc_id", 5) == 0
-    known = labelled_sample(docs, read_table(spark, data_dir, "labels").where(~held_out), "toxic")
-    scored = score_toxicity(docs, fit_toxicity(known.cache()))
+    known = labelled_sample(docs, read_table(spark, data_dir, "labels").where(~held_out), "toxic", FIT_ROWS)
+    scored = score_toxicity(docs, fit_toxicity(written(known, "toxicity-sample")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
