@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.membership import possible_rows
 from churnlens.llm.store import read_table, written
 from churnlens.llm.words import window_hashes, words
 
@@ -61,7 +62,7 @@ def contained_items(
         .agg(F.collect_list(F.struct("item", "shingles")).alias("items")),
         "benchmark-wanted",
     )
-    texts = docs.select(F.col(doc).alias("at"), F.col(text).alias("body")).join(wanted, F.col("at").eqNullSafe(F.col("doc")))
+    texts = possible_rows(docs.select(F.col(doc).alias("at"), F.col(text).alias("body")), "at", wanted, "doc").join(wanted, F.col("at").eqNullSafe(F.col("doc")))
     return (
         texts.select("doc", "items", _shingles("body").alias("held"))
         .select("doc", "held", F.explode("items").alias("i"))
