@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.membership import possible_rows, remove_keys
 from churnlens.llm.store import read_table, written
 
 LEDGER_SCHEMA = (
@@ -74,17 +75,18 @@ def scan_unseen(
     scanned once per blob.
     """
     keys = [r.key for r in rules]
-    copies = versions.select(F.col(path).alias("path"), blob_of(text).alias("blob"))
-    todo = copies.groupBy("blob").agg(F.min("path").alias("path"))
+    copies = versions.select(F.col(path).alias("at"), blob_of(text).alias("blob"))
+    texts = versions.select(F.col(path).alias("at"), blob_of(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    firsts = copies.groupBy("blob").agg(F.min("at").alias("first"))
     if ledger is None:
-        todo = todo.withColumn("rules", F.lit(keys))
+        further = copies.join(firsts, "blob").where("at != first").select("at")
+        todo = remove_keys(texts, "at", written(further, "secret-copies")).withColumn("rules", F.lit(keys))
     else:
         seen = ledger.groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("seen"))
-        todo = (
-            todo.join(seen, "blob", "left")
-            .withColumn("rules", F.array_except(F.lit(keys), F.coalesce("seen", F.array().cast("array<string>"))))
-            .where(F.size("rules") > 0)
-        )
+        lacking = F.array_except(F.lit(keys), F.coalesce("seen", F.array().cast("array<string>")))
+        unseen = firsts.join(seen, "blob", "left").withColumn("rules", lacking).where(F.size("rules") > 0)
+        unseen = written(unseen.select("blob", "first", "rules"), "secret-unseen")
+        todo = possible_rows(texts, "at", unseen, "first").join(unseen, "blob").where(F.col("at").eqNullSafe(F.col("first")))
 
     @F.pandas_udf("array<struct<start:int, end:int, rank:int, kind:string, rule:string>>")
     def scan(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -103,9 +105,7 @@ def scan_unseen(
                 dtype=object,
             )
 
-    texts = versions.select(F.col(path).alias("at"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    found = texts.join(todo, F.col("at").eqNullSafe(F.col("path"))).where(blob_of("body") == F.col("blob"))
-    return found.select("blob", F.col("rules").alias("scanned"), scan("body", "rules").alias("findings"))
+    return todo.select("blob", F.col("rules").alias("scanned"), scan("body", "rules").alias("findings"))
 
 
 def findings_by_path(
@@ -151,7 +151,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_secrets(docs: DataFrame, ledger: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; rows without one stay as they are."""
     marked = findings_by_path(docs, ledger, "doc_id", text).where(F.size("findings") > 0)
-    spans = marked.groupBy("blob").agg(F.first("findings").alias("findings_"))
+    spans = written(marked.groupBy("blob").agg(F.first("findings").alias("findings_")), "secret-spans")
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -165,6 +165,7 @@ def mask_secrets(docs: DataFrame, ledger: DataFrame, text: str = "text", mask: s
 
         return pd.Series([one(t, s) for t, s in zip(texts, found)], dtype=object)
 
-    joined = docs.withColumn("blob_", blob_of(text)).join(spans.withColumnRenamed("blob", "blob_"), "blob_", "left")
-    hit = joined.where(F.col("findings_").isNotNull()).withColumn(text, masked(text, "findings_"))
-    return joined.where(F.col("findings_").isNull()).unionByName(hit).select(*docs.columns)
+    spans = spans.withColumnRenamed("blob", "blob_")
+    named = docs.withColumn("blob_", blob_of(text))
+    hit = possible_rows(named, "blob_", spans).join(spans, "blob_").withColumn(text, masked(text, "findings_"))
+    return remove_keys(named, "blob_", spans).select(*docs.columns).unionByName(hit.select(*docs.columns))
