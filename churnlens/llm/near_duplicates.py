@@ -25,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
+from churnlens.llm.membership import possible_rows
 from churnlens.llm.store import read_table, written
-from churnlens.llm.word_hashes import mixed, text_words
+from churnlens.llm.word_hashes import mixed, small_batches, text_words
 
 BUCKETS = 256
 MANTISSA = 10  # bits kept of each minimum after its leading one
 REST = 56  # bits of a hash that are not its bucket
 MISSED = 1e-5  # chance that a pair at the threshold shares no band, at most
+BATCH_CHARS = 4_000_000  # characters of text a task sketches at a time
 PART_ROWS = 512  # documents of a part of a large block
 PART_SHINGLES = 1_000_000
 DEVIATIONS = 4.5  # how far below the threshold an estimate may lie before a pair is left unconfirmed
@@ -134,7 +136,7 @@ def duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "text", s
     length = band_rows(percent)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in small_batches(batches, BATCH_CHARS):
             sets = shingle_sets(b.text, shingle)
             keys = bands(np.array([registers(s) for s in sets]).reshape(-1, BUCKETS), length)
             yield pd.DataFrame(
@@ -179,7 +181,7 @@ def _confirmed_links(rows: DataFrame, blocks: DataFrame, shingle: int, percent:
     )
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in small_batches(batches, BATCH_CHARS):
             sets = shingle_sets(b.text, shingle)
             yield b.drop(columns="text").assign(regs=[registers(s).tobytes() for s in sets], shingles=[s.tobytes() for s in sets])
 
@@ -189,7 +191,7 @@ def _confirmed_links(rows: DataFrame, blocks: DataFrame, shingle: int, percent:
         ids = group.doc_id.to_numpy()
         return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]}, dtype="int64")
 
-    texts = rows.join(placed.select("doc_id", "block", "part", "parts"), "doc_id")
+    texts = possible_rows(rows, "doc_id", blocks).join(placed.select("doc_id", "block", "part", "parts"), "doc_id")
     loaded = texts.select("doc_id", "text", "block", "part", "parts").mapInPandas(
         load, "doc_id long, block long, part int, parts int, regs binary, shingles binary"
     )

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 SPACES = b" \t\n\v\f\r"
 SPACE = re.compile(rb"[ \t-\r]")
@@ -102,3 +103,11 @@ def text_words(texts: Iterable[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     number = np.concatenate([t for t, _ in parts]) if parts else np.zeros(0, int)
     words = np.concatenate([w for _, w in parts]) if parts else np.zeros(0, np.uint64)
     return words, np.concatenate([[0], np.cumsum(np.bincount(number, minlength=n))]).astype(int)
+
+
+def small_batches(batches: Iterator[pd.DataFrame], chars: int, text: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in order, cut so that a batch has about ``chars`` characters of text at most."""
+    for b in batches:
+        part = b[text].str.len().cumsum() // chars
+        for _, rows in b.groupby(part.to_numpy(), sort=False):
+            yield rows.reset_index(drop=True)
