@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.recurrent_network import LANES, Network, score_texts, start_network, train
 from churnlens.llm.store import fold_of, read_table, written
-from churnlens.llm.word_hashes import blocks
+from churnlens.llm.word_hashes import blocks, small_batches
 
 CLASSES = 64
 SYMBOLS = 1024  # words that the network predicts one by one
@@ -38,6 +38,7 @@ TRAIN_DOCS = 1_500
 TRAINERS = 6
 PASSES = 2
 TRAINER_STEPS = 150_000  # tokens below which a trainer repeats its texts
+BATCH_CHARS = 12_000_000  # characters of text a task works on at a time
 LONGEST_STREAM = 2_000_000  # tokens a trainer holds at a time
 
 
@@ -56,7 +57,7 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``token`` (a hash), ``class`` and count ``n`` of every distinct token of all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in small_batches(batches, BATCH_CHARS):
             hashes, classes, _ = _tokens(b.text)
             token, first, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pd.DataFrame({"token": token.view(np.int64), "class": classes[first], "n": n})
@@ -91,10 +92,14 @@ class Vocabulary:
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Read the totals and the ``COUNTED`` most frequent words; the end token always has a symbol."""
-    top = counts.orderBy((F.col("token") != int(END)).cast("int"), F.desc("n"), "token").limit(COUNTED).toPandas()
-    if top.empty or top.token[0] != int(END):  # no training document
+    """Read the totals and the most frequent words, fewer than ``COUNTED``; the end token always has a symbol."""
+    size = F.floor(16 * F.log2("n"))
+    sizes = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).toPandas()
+    fitting = sizes[sizes["count"].cumsum() < COUNTED]["size"]
+    top = counts.where((size >= int(fitting.min() if len(fitting) else 2**20)) | (F.col("token") == int(END))).toPandas()
+    if int(END) not in set(top.token):  # no training document
         top = pd.DataFrame({"token": [int(END)], "class": [0], "n": [0]})
+    top = top.assign(other=top.token != int(END)).sort_values(["other", "n", "token"], ascending=[True, False, True], ignore_index=True)
     sums = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("class")
     own = top.head(SYMBOLS)
     in_class = np.bincount(own["class"], minlength=CLASSES)
@@ -165,7 +170,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 40
-        for b in batches:
+        for b in small_batches(batches, BATCH_CHARS):
             hashes, classes, number = _tokens(b.text)
             symbols, found = vocabulary.look_up(hashes, classes)
             row += len(b)

@@ -23,7 +23,7 @@ from churnlens.llm.store import read_table
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
-TABLE_WORDS = 1_000_000  # distinct words kept by a task before it starts a new table
+TABLE_WORDS = 600_000  # distinct words kept by a task before it starts a new table
 SPLIT_CHARS = 2_000_000  # characters of text split into words at a time
 MODEL_FILE = "piece_bpe_32k.model"
 
