@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.decontamination import contained_items
 from churnlens.llm.language_id import UNKNOWN, fitted_model, predict_languages
+from churnlens.llm.membership import remove_keys
 from churnlens.llm.near_duplicates import duplicate_groups
 from churnlens.llm.piece_encoding import encode_documents, read_model
 from churnlens.llm.secret_ledger import mask_secrets, scan_unseen
@@ -29,14 +30,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
+    return remove_keys(docs, "doc_id", written(copies, "duplicate-documents"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = written(contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return remove_keys(docs, "doc_id", leaks)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
