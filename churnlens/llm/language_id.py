@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.piece_encoding import MARK, read_model
 from churnlens.llm.store import fold_of, read_table
-from churnlens.llm.word_hashes import BYTE_VALUES, LOWER, Block, blocks, mixed
+from churnlens.llm.word_hashes import BYTE_VALUES, LOWER, Block, blocks, mixed, return_memory
 from churnlens.llm.words import words
 
 FIT_TEXTS = 20_000  # labelled texts that the probabilities are learned from, about
@@ -28,7 +28,7 @@ FIT_WORDS = 30_000  # most frequent words of each language among them
 LONGEST_PIECE = 12  # bytes
 LONGEST_WORD = 24  # bytes; a longer word is scored in parts of this length
 LEAST_PROBABILITY = 1e-10  # keeps the product over a part of a word above zero
-KNOWN_WORDS = 400_000  # scored words a task keeps
+KNOWN_WORDS = 300_000  # scored words a task keeps
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -201,6 +201,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
             yield pd.DataFrame(
                 {"lang_pred": np.where(letters, np.array(model.languages, object)[best], UNKNOWN), "score": np.where(letters, share, 0.0)}
             )
+        del scorer
+        return_memory()
 
     return docs.withColumn(into, predict(F.coalesce(F.col(text), F.lit(""))))
 

@@ -33,7 +33,7 @@ BUCKETS = 256
 MANTISSA = 10  # bits kept of each minimum after its leading one
 REST = 56  # bits of a hash that are not its bucket
 MISSED = 1e-5  # chance that a pair at the threshold shares no band, at most
-BATCH_CHARS = 4_000_000  # characters of text a task sketches at a time
+BATCH_CHARS = 3_000_000  # characters of text a task sketches at a time
 PART_ROWS = 512  # documents of a part of a large block
 PART_SHINGLES = 1_000_000
 DEVIATIONS = 4.5  # how far below the threshold an estimate may lie before a pair is left unconfirmed

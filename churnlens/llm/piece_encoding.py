@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.store import read_table
+from churnlens.llm.word_hashes import return_memory
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
@@ -83,6 +84,8 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text", into: st
         for texts in batches:
             ids = encoder.encode(texts)
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+        del encoder
+        return_memory()
 
     return docs.withColumn(into, encode(F.coalesce(F.col(text), F.lit(""))))
 

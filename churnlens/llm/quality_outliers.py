@@ -134,6 +134,7 @@ def outlier_distances(stats: DataFrame, lang: str = "lang", source: str = "sourc
     Null languages and sources are groups of their own; a group with fewer than
     ``LEAST_ROWS`` rows is judged with its language, or with all rows.
     """
+    stats = written(stats, "quality-counts")
     groups = _groups(stats, lang, source)
     here = F.col(lang).eqNullSafe(F.col("lang_")) & F.col(source).eqNullSafe(F.col("source_"))
     points = stats.withColumns(dict(zip(STATISTICS, _transformed()))).join(groups, here).drop("lang_", "source_")

@@ -7,6 +7,7 @@ the hash of any byte range in two look-ups, so no word becomes a Python object.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 BLOCK_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -111,3 +113,11 @@ def small_batches(batches: Iterator[pd.DataFrame], chars: int, text: str = "text
         part = b[text].str.len().cumsum() // chars
         for _, rows in b.groupby(part.to_numpy(), sort=False):
             yield rows.reset_index(drop=True)
+    return_memory()
+
+
+def return_memory() -> None:
+    """Hand freed memory back to the system, since idle Python workers stay and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
