@@ -14,6 +14,8 @@ or again, gives the same table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,43 +88,40 @@ CUSTOMER_TRACKED = ("estado", "cidade")
 CUSTOMER_COLUMNS = ("customer_id", "nome", "idade", "genero", "cidade", "estado", "tipo_residencia", "renda_estimada")
 
 
+def _places(rows: DataFrame, *more: F.Column) -> DataFrame:
+    """Per customer, the set of tracked values among its rows."""
+    return rows.groupBy("customer_id").agg(F.sort_array(F.collect_set(F.struct(*CUSTOMER_TRACKED))).alias("lugares"), *more)
+
+
 def merge_customer_dimension(existing: DataFrame | None, batch: DataFrame, load_date) -> DataFrame:
     """Type-2 customer dimension: a customer arriving with another state or city closes
     its current version on ``load_date`` and opens a new one.
 
-    Rows of one load are reduced to one version per customer (exact copies are
-    one row; of differing rows the greatest, comparing state, city and then the
-    other columns, is taken), so the merge is a keyed join of at most one
-    current row per customer on each side.
+    A load may list a customer twice with different places, and nothing says which
+    is newer. All its distinct rows are then current together, flagged
+    ``ambiguo``, until a load with other places closes them. A customer whose
+    places are unchanged takes over the other columns as delivered. Exact copies
+    are one row, and a customer missing from a load stays as it is.
     """
     load = F.lit(load_date).cast("date")
-    row = F.struct(
-        F.col("estado").alias("_ordem_estado"),
-        F.col("cidade").alias("_ordem_cidade"),
-        *[F.col(c) for c in CUSTOMER_COLUMNS],
-    )
-    incoming = (
-        batch.select(*CUSTOMER_COLUMNS)
-        .groupBy("customer_id")
-        .agg(F.max(row).alias("r"))
-        .select(*[F.col(f"r.{c}").alias(c) for c in CUSTOMER_COLUMNS])
-    )
-    fresh = incoming.select(*CUSTOMER_COLUMNS, load.alias("valido_de"), F.lit(None).cast("date").alias("valido_ate"),
-                            F.lit(True).alias("atual"))
+    rows = batch.select(*CUSTOMER_COLUMNS).distinct()
+    incoming = _places(rows, (F.count(F.lit(1)) > 1).alias("ambiguo"))
     if existing is None:
-        return fresh
-    history = existing.where(~F.col("atual"))
-    current = existing.where(F.col("atual"))
-    tracked = [F.col(f"i.{c}").eqNullSafe(F.col(f"c.{c}")) for c in CUSTOMER_TRACKED]
-    same = tracked[0]
-    for t in tracked[1:]:
-        same = same & t
-    paired = current.alias("c").join(incoming.alias("i"), F.col("c.customer_id") == F.col("i.customer_id"), "full")
-    kept = paired.where(F.col("i.customer_id").isNull() | same).select("c.*").where(F.col("customer_id").isNotNull())
-    closed = paired.where(F.col("c.customer_id").isNotNull() & F.col("i.customer_id").isNotNull() & ~same).select(
-        *[F.col(f"c.{c}") for c in CUSTOMER_COLUMNS], F.col("c.valido_de"), load.alias("valido_ate"),
-        F.lit(False).alias("atual"),
+        since = incoming.select("customer_id", "ambiguo", load.alias("valido_de"))
+        return _current(rows, since)
+    current = existing.where("atual")
+    before = _places(current, F.min("valido_de").alias("valido_de")).withColumnRenamed("lugares", "antes")
+    paired = incoming.join(before, "customer_id", "left")
+    same = F.col("antes").eqNullSafe(F.col("lugares"))
+    since = paired.select("customer_id", "ambiguo", F.when(same, F.col("valido_de")).otherwise(load).alias("valido_de"))
+    moved = paired.where(F.col("antes").isNotNull() & ~same).select("customer_id")
+    closed = current.join(moved, "customer_id", "left_semi").withColumns({"valido_ate": load, "atual": F.lit(False)})
+    missing = current.join(incoming, "customer_id", "left_anti")
+    parts = [existing.where("not atual"), missing, closed, _current(rows, since)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _current(rows: DataFrame, since: DataFrame) -> DataFrame:
+    return rows.join(since, "customer_id").select(
+        *CUSTOMER_COLUMNS, "valido_de", F.lit(None).cast("date").alias("valido_ate"), F.lit(True).alias("atual"), "ambiguo"
     )
-    opened_ids = paired.where(F.col("c.customer_id").isNull() | ~same).select(F.col("i.customer_id").alias("customer_id"))
-    opened = fresh.join(opened_ids, "customer_id", "left_semi")
-    return history.unionByName(kept).unionByName(closed).unionByName(opened)

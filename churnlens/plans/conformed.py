@@ -17,9 +17,9 @@ from churnlens.operators.conform import (
     conform_tickets,
     conform_usage,
 )
-from churnlens.operators.merge import current_contracts
+from churnlens.operators.merge import current_contracts, merge_customer_dimension
 from churnlens.plans import sql_text as q
-from churnlens.sources.sinks import overwrite_partitions, write_table
+from churnlens.sources.sinks import overwrite_partitions, publish, published, published_version, write_table
 from churnlens.sources.tables import Tables
 
 
@@ -156,10 +156,20 @@ def customer_dim_merge(spark: SparkSession, data_dir: str, existing_dir: str | N
     date defaults to the last observed contract date of the data.
     """
     from churnlens.operators.contracts import last_observed_date, parse_contract_dates
-    from churnlens.operators.merge import merge_customer_dimension
 
     tables = Tables(spark, data_dir)
     if load_date is None:
         load_date = last_observed_date(parse_contract_dates(tables.contracts)).first()["as_of"]
     existing = spark.read.parquet(existing_dir) if existing_dir else None
     return merge_customer_dimension(existing, tables.customers, load_date)
+
+
+def store_customer_dimension(spark: SparkSession, data_dir: str, table_dir: str, load_date) -> DataFrame:
+    """Merge the customers of ``data_dir`` into the dimension stored at ``table_dir`` and return it.
+
+    The new state is published as a version of its own, so a stop leaves the old
+    one in place, and loading the same customers again changes nothing.
+    """
+    merged = merge_customer_dimension(published(spark, table_dir), Tables(spark, data_dir).customers, load_date)
+    publish(merged, table_dir, published_version(spark, table_dir) + 1)
+    return published(spark, table_dir)

@@ -1,82 +1,56 @@
 """Refresh the monthly flow report from newly landed contract files.
 
 Flow events are additive, so a refresh only has to turn the rows of files not
-seen before into per-month event sums and add them to the stored ones. State
-under ``state_dir``:
+seen before into per-month event sums and add them to the stored ones:
 
-* ``events/run=R``: per-month event sums of the files processed by run R;
-* ``files``: one row per processed file with the run that processed it.
+1. ``events/run=R`` under the state folder gets the event sums of the new files;
+2. ``files`` gets the new files' names with R, and with that the run counts;
+3. the report over all counted runs is published as version R.
 
-The ``files`` append is the commit point: events of a run count only when
-its files are recorded. A run that stops after writing its events but before
-recording its files is simply redone (it rewrites the same ``run`` partition
-from the same unrecorded files), so a rerun neither skips nor repeats a file.
-The report is written partitioned by month, replacing only the months from
-the earliest month the new rows touch onwards (the opening base is a running
-sum), or every month when the calendar bounds move.
+A run stopped before step 2 is redone from the same files. A run stopped before
+step 3 left the published report behind the recorded files, which the next
+refresh notices, and it publishes the report even if no new file has landed. The
+report itself is built from a few rows per run, so it is always built whole.
 """
 
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from churnlens.operators.contracts import parse_contract_dates
-from churnlens.operators.flow import aggregate_flow_events, calendar_bounds, flow_report_from_events
-from churnlens.sources.sinks import overwrite_partitions, write_table
+from churnlens.operators.flow import aggregate_flow_events, flow_report_from_events
+from churnlens.sources.sinks import overwrite_partitions, publish, published, published_version, read_if_written
 from churnlens.sources.tables import RAW_SCHEMAS
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _record_files(spark: SparkSession, files: list[str], run: int, files_dir: str) -> None:
+    rows = spark.createDataFrame([(f, run) for f in files], "arquivo string, run int")
+    rows.write.mode("append").parquet(files_dir)
 
 
-def refresh_monthly_flow(spark: SparkSession, landing_dir: str, state_dir: str, report_dir: str) -> DataFrame:
-    """Process landed files not yet recorded and return the refreshed report."""
+def refresh_monthly_flow(spark: SparkSession, landing_dir: str, state_dir: str, report_dir: str) -> DataFrame | None:
+    """Process landed files not yet recorded and return the refreshed report; None before any file has landed."""
     files_dir, events_dir = os.path.join(state_dir, "files"), os.path.join(state_dir, "events")
-    done = _read(spark, files_dir)
-    rows = spark.read.schema(RAW_SCHEMAS["fato_contratos"]).parquet(landing_dir).withColumn(
-        "arquivo", F.input_file_name()
-    )
-    if done is not None:
-        rows = rows.join(done.select("arquivo"), "arquivo", "left_anti")
-    run = 0 if done is None else (done.agg(F.max("run")).first()[0] or 0) + 1
-    new_files = rows.select("arquivo").distinct().persist()
-    if new_files.isEmpty():
-        new_files.unpersist()
-        return spark.read.parquet(report_dir) if _read(spark, report_dir) is not None else None
-
-    committed_before = None
-    if done is not None:
-        runs = done.select("run").distinct()
-        committed_before = _read(spark, events_dir)
-        if committed_before is not None:
-            committed_before = committed_before.join(runs, "run", "left_semi")
-    old_bounds = calendar_bounds(committed_before).first() if committed_before is not None else None
-
-    events = aggregate_flow_events(parse_contract_dates(rows.select("data_inicio", "data_cancelamento")))
-    overwrite_partitions(events.withColumn("run", F.lit(run)), events_dir, ["run"])
-    new_files.withColumn("run", F.lit(run)).write.mode("append").parquet(files_dir)
-    new_files.unpersist()
-
-    committed = spark.read.parquet(events_dir).join(
-        spark.read.parquet(files_dir).select("run").distinct(), "run", "left_semi"
-    )
-    totals = committed.groupBy("mes").agg(*[F.sum(c).alias(c) for c in ("d_base", "d_canc", "d_ativ")])
-    report = flow_report_from_events(totals).persist()
-    new_bounds = calendar_bounds(totals).first()
-    this_run = spark.read.parquet(events_dir).where(F.col("run") == run)
-    first_touched = this_run.agg(F.min("mes")).first()[0]
-    if old_bounds is None or tuple(old_bounds) != tuple(new_bounds) or first_touched is None:
-        write_table(report.withColumn("mes_particao", F.col("mes")), report_dir, ["mes_particao"])
-    else:
-        touched = report.where(F.col("mes") >= F.date_format(F.lit(first_touched), "yyyy-MM"))
-        overwrite_partitions(touched.withColumn("mes_particao", F.col("mes")), report_dir, ["mes_particao"])
-    report.unpersist()
-    return spark.read.parquet(report_dir).drop("mes_particao")
+    done = read_if_written(spark, files_dir, "arquivo string, run int")
+    recorded = {r.arquivo: r.run for r in done.collect()} if done is not None else {}
+    run = max(recorded.values(), default=-1)
+
+    schema = RAW_SCHEMAS["fato_contratos"]
+    landed = read_if_written(spark, landing_dir, schema)
+    new = sorted(set(landed.inputFiles() if landed is not None else ()) - set(recorded))
+    if new:
+        run += 1
+        rows = spark.read.schema(schema).parquet(*map(unquote, new))
+        events = aggregate_flow_events(parse_contract_dates(rows.select("data_inicio", "data_cancelamento")))
+        overwrite_partitions(events.withColumn("run", F.lit(run)), events_dir, ["run"])
+        _record_files(spark, new, run, files_dir)
+
+    if published_version(spark, report_dir) < run:
+        counted = spark.read.parquet(events_dir).where(F.col("run") <= run)
+        totals = counted.groupBy("mes").agg(*[F.sum(c).alias(c) for c in ("d_base", "d_canc", "d_ativ")])
+        publish(flow_report_from_events(totals), report_dir, run)
+    return published(spark, report_dir)

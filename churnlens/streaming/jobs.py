@@ -23,12 +23,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from churnlens.operators.conform import category_or_unknown, conform_payments, conform_tickets, conform_usage
 from churnlens.operators.contracts import parse_contract_dates
 from churnlens.operators.flow import aggregate_flow_events, flow_report_from_events
-from churnlens.sources.sinks import overwrite_partitions, write_table
+from churnlens.sources.sinks import overwrite_partitions, read_if_written, write_table
 from churnlens.sources.tables import RAW_SCHEMAS
 
 
@@ -47,10 +46,8 @@ def _start(df: DataFrame, checkpoint_dir: str, handler, mode: str = "append", av
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None before the first write."""
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return None
+    written = read_if_written(spark, path)
+    return None if written is None else written.where(F.col("batch_id") < batch_id)
 
 
 def start_contract_flow(spark: SparkSession, source_dir: str, report_dir: str, checkpoint_dir: str,
@@ -103,7 +100,7 @@ def start_payments_billing(spark: SparkSession, source_dir: str, out_dir: str, c
         overwrite_partitions(sums, sums_dir, ["batch_id"])
         new.unpersist()
         new_pairs.unpersist()
-        totals = spark.read.parquet(sums_dir).groupBy("mes").agg(
+        totals = spark.read.schema(sums.schema).parquet(sums_dir).groupBy("mes").agg(
             F.sum("faturas").cast("bigint").alias("faturas"),
             F.sum("valor_faturado").cast("double").alias("valor_faturado"),
             F.coalesce(F.sum("valor_pago").cast("double"), F.lit(0.0)).alias("valor_pago"),
@@ -149,9 +146,10 @@ def start_tickets_daily(spark: SparkSession, source_dir: str, out_dir: str, chec
             F.count_if(F.col("data_fechamento").isNotNull()).alias("fechados"),
             F.count_if(F.col("sla_atingido")).alias("sla_atingido"),
         )
-        overwrite_partitions(sums.withColumn("batch_id", F.lit(batch_id)), sums_dir, ["batch_id"])
+        sums = sums.withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(sums, sums_dir, ["batch_id"])
         new.unpersist()
-        report = spark.read.parquet(sums_dir).groupBy("data_abertura", "categoria").agg(
+        report = spark.read.schema(sums.schema).parquet(sums_dir).groupBy("data_abertura", "categoria").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in ("abertos", "fechados", "sla_atingido")]
         )
         write_table(report, report_dir)
