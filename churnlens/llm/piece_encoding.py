@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.store import read_table
-from churnlens.llm.word_hashes import return_memory
+from churnlens.llm.word_hashes import small_batches
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
-TABLE_WORDS = 600_000  # distinct words kept by a task before it starts a new table
-SPLIT_CHARS = 2_000_000  # characters of text split into words at a time
+TABLE_WORDS = 300_000  # distinct words kept by a task before it starts a new table
+BATCH_CHARS = 4_000_000  # characters of text encoded before their ids are handed on
+SPLIT_CHARS = 1_000_000  # characters of text split into words at a time
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -81,11 +82,9 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text", into: st
     @F.pandas_udf("ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = ChunkEncoder(model)
-        for texts in batches:
-            ids = encoder.encode(texts)
+        for b in small_batches((t.to_frame("text") for t in batches), BATCH_CHARS):
+            ids = encoder.encode(b.text)
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]})
-        del encoder
-        return_memory()
 
     return docs.withColumn(into, encode(F.coalesce(F.col(text), F.lit(""))))
 

@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.membership import possible_rows, remove_keys
 from churnlens.llm.store import read_table, written
+from churnlens.llm.word_hashes import small_batches
 
-LEDGER_SCHEMA = (
-    "blob binary, scanned array<string>, "
-    "findings array<struct<start:int, end:int, rank:int, kind:string, rule:string>>"
-)
+BATCH_CHARS = 4_000_000  # characters of text scanned before their findings are handed on
 
 
 @dataclass(frozen=True)
@@ -91,7 +89,7 @@ def scan_unseen(
     @F.pandas_udf("array<struct<start:int, end:int, rank:int, kind:string, rule:string>>")
     def scan(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         matchers = {r.key: (rank, r, _matcher(r)) for rank, r in enumerate(rules)}
-        for texts, wanted in batches:
+        for b in small_batches((pd.DataFrame({"text": t, "rules": r}) for t, r in batches), BATCH_CHARS):
             yield pd.Series(
                 [
                     [
@@ -100,7 +98,7 @@ def scan_unseen(
                         for m in pattern.finditer(t)
                         if m.end(r.group) - m.start(r.group) >= r.least
                     ]
-                    for t, keys in zip(texts, wanted)
+                    for t, keys in zip(b.text, b.rules)
                 ],
                 dtype=object,
             )
