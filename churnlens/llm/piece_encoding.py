@@ -24,8 +24,8 @@ from churnlens.llm.word_hashes import small_batches
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
-TABLE_WORDS = 300_000  # distinct words kept by a task before it starts a new table
-BATCH_CHARS = 4_000_000  # characters of text encoded before their ids are handed on
+TABLE_WORDS = 150_000  # distinct words kept by a task before it starts a new table
+BATCH_CHARS = 2_000_000  # characters of text encoded before their ids are handed on
 SPLIT_CHARS = 1_000_000  # characters of text split into words at a time
 MODEL_FILE = "piece_bpe_32k.model"
 
