@@ -17,12 +17,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "churnlens") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "churnlens") -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    Without ``shuffle_partitions`` a local session uses 8, and a cluster keeps its own setting.
+    """
+    builder = SparkSession.builder.master(master)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
