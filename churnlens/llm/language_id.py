@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.piece_encoding import MARK, read_model
-from churnlens.llm.store import fold_of, read_table
+from churnlens.llm.store import bound_batches, fold_of, read_table
 from churnlens.llm.word_hashes import BYTE_VALUES, LOWER, Block, blocks, mixed, return_memory
 from churnlens.llm.words import words
 
@@ -189,6 +189,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     A null text, or one without a letter, is ``und`` with score 0.
     """
+    bound_batches(docs)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.recurrent_network import LANES, Network, score_texts, start_network, train
-from churnlens.llm.store import fold_of, read_table, written
+from churnlens.llm.store import bound_batches, fold_of, read_table, written
 from churnlens.llm.word_hashes import blocks, small_batches
 
 CLASSES = 64
@@ -55,6 +55,7 @@ def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``token`` (a hash), ``class`` and count ``n`` of every distinct token of all texts."""
+    bound_batches(docs)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in small_batches(batches, BATCH_CHARS):
@@ -123,6 +124,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Network:
     """Train on all ``docs``: ``PASSES`` rounds of parallel trainers whose weights are averaged."""
+    bound_batches(docs)
     start = start_network(vocabulary.weights, vocabulary.first)
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     shared = rows.repartition(TRAINERS, F.xxhash64("text")).select("text")
@@ -165,6 +167,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
 
     A null text is empty: its only token is the end. Ids may be null or repeated.
     """
+    bound_batches(docs)
     size = np.log10(vocabulary.total + vocabulary.distinct + 1)
     rest = np.log10(vocabulary.rest)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.membership import possible_rows
-from churnlens.llm.store import read_table, written
+from churnlens.llm.store import bound_batches, read_table, written
 from churnlens.llm.word_hashes import mixed, small_batches, text_words
 
 BUCKETS = 256
@@ -132,6 +132,7 @@ def duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "text", s
     Null and empty texts have no shingles and no links. Rows with equal ids must
     be equal.
     """
+    bound_batches(docs)
     rows = docs.select(F.col(doc).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     length = band_rows(percent)
 

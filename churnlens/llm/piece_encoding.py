@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.store import read_table
+from churnlens.llm.store import bound_batches, read_table
 from churnlens.llm.word_hashes import small_batches
 
 MARK = "▁"
@@ -78,6 +78,7 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text", into: st
     A null text counts as empty and gives the begin and end id alone. A column
     already called ``into`` is replaced; all other columns and rows stay.
     """
+    bound_batches(docs)
 
     @F.pandas_udf("ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

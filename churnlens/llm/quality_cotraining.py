@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.store import fold_of, labelled_sample, read_table
+from churnlens.llm.store import bound_batches, fold_of, labelled_sample, read_table
 
 FIT_ROWS = 20_000  # labelled documents learned from, at most; and as many without a label
 ROUNDS = 5
@@ -112,6 +112,7 @@ def co_train(known: tuple[np.ndarray, np.ndarray], y: np.ndarray, free: tuple[np
 
 def _views(docs: DataFrame, label: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both views of a bounded sample, computed on the cluster."""
+    bound_batches(docs)
 
     def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -141,6 +142,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, least: float = 0.
     counts as empty. Without a model nothing is known against any document: all
     scores are 1.
     """
+    bound_batches(docs)
 
     @F.pandas_udf("content_score double, metadata_score double, score double")
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:

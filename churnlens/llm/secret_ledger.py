@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.membership import possible_rows, remove_keys
-from churnlens.llm.store import read_table, written
+from churnlens.llm.store import bound_batches, read_table, written
 from churnlens.llm.word_hashes import small_batches
 
 BATCH_CHARS = 4_000_000  # characters of text scanned before their findings are handed on
@@ -72,6 +72,7 @@ def scan_unseen(
     A null text is the empty blob. Repeated rows, copies and null paths are
     scanned once per blob.
     """
+    bound_batches(versions)
     keys = [r.key for r in rules]
     copies = versions.select(F.col(path).alias("at"), blob_of(text).alias("blob"))
     texts = versions.select(F.col(path).alias("at"), blob_of(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("body"))
@@ -148,6 +149,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, ledger: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; rows without one stay as they are."""
+    bound_batches(docs)
     marked = findings_by_path(docs, ledger, "doc_id", text).where(F.size("findings") > 0)
     spans = written(marked.groupBy("blob").agg(F.first("findings").alias("findings_")), "secret-spans")
 

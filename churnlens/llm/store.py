@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from churnlens.session import shared_path
 
 
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Have Spark hand rows to Python workers about ``BATCH_BYTES`` at a time.
+
+    By default a batch is bounded by its number of rows alone, so its memory
+    grows with the length of the texts. A limit that the session sets is kept.
+    """
+    conf = df.sparkSession.conf
+    if BATCH_SETTING not in conf.getAll:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.store import fold_of, labelled_sample, read_table, written
+from churnlens.llm.store import bound_batches, fold_of, labelled_sample, read_table, written
 
 FIT_ROWS = 20_000  # labelled texts that the lexicon and the curve are fitted on, at most
 LEXICON_SIZE = 5_000  # entries kept, strongest first
@@ -147,6 +147,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic")
     Rows without a label are left out and a null text is empty. Without both
     labels the lexicon is empty and every text gets the same low score.
     """
+    bound_batches(labelled)
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("toxic")).dropna()
 
     def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,6 +209,7 @@ def _exceptions(rows: DataFrame, lexicon: dict[str, float]) -> tuple[str, ...]:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
     """Add the score of each whole text, 0 to 1. A null text scores as an empty one."""
+    bound_batches(docs)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
