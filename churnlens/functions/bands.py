@@ -7,6 +7,7 @@ ordinal and sort in band order rather than alphabetically.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -31,6 +32,26 @@ TENURE_BANDS = (
     Band(3, "180+ dias", 181, None),
 )
 
+# No two dates of the years 1 to 9999 are further apart.
+LONGEST_AGE = 3_652_058
+
+
+def bands_between(edges: Sequence[int], labels: Sequence[str]) -> tuple[Band, ...]:
+    """Bands of ages above one edge and up to the next, one label each.
+
+    Ages are never negative, and age 0 belongs to the month of the start, which
+    is always in the first band.
+    """
+    if len(labels) != len(edges) - 1 or len(set(labels)) != len(labels):
+        raise ValueError("there must be one distinct label per interval between edges")
+    if any(a >= b for a, b in zip(edges, edges[1:])):
+        raise ValueError("edges must ascend")
+    return tuple(
+        Band(i, label, max(lo + 1, min(i, 1)), max(hi, 0) if hi < LONGEST_AGE else None)
+        for i, (label, lo, hi) in enumerate(zip(labels, edges, edges[1:]))
+    )
+
+
 TENURE_LABELS = tuple(b.label for b in TENURE_BANDS)
 
 

@@ -16,10 +16,12 @@ months x bands table then give presence and opening base.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.bands import TENURE_BANDS, band_label_of, band_ordinal
+from churnlens.functions.bands import LONGEST_AGE, TENURE_BANDS, Band, band_label_of, band_ordinal
 from churnlens.functions.dates import (
     month_label,
     month_sequence,
@@ -43,17 +45,24 @@ def _ev(band: int, month: Column, d_pres=0, d_base=0, d_canc=0, d_act=0, band_co
     )
 
 
-def tenure_events(start: str = "data_inicio", end: str = "data_cancelamento") -> Column:
+def tenure_events(start: str = "data_inicio", end: str = "data_cancelamento", bands: Sequence[Band] = TENURE_BANDS) -> Column:
     """Events of one contract row for the tenure report; empty without a start."""
     s, e = F.col(start), F.col(end)
     active_from = month_start_on_or_after(s)
     active_to = month_start(e)  # null: still active
     events = []
-    for band in TENURE_BANDS:
+    ranges = []
+    for band in bands:
         # Months whose first day M has lo <= M - s <= hi; the first band also
-        # holds the start month itself.
-        pres_from = month_start(s) if band.ordinal == 0 else month_start_on_or_after(F.date_add(s, band.lo))
+        # holds the start month itself, apart when it takes no ages right after it.
+        pres_from = month_start_on_or_after(F.date_add(s, min(band.lo, LONGEST_AGE)))
         pres_to = month_start(F.date_add(s, band.hi)) if band.hi is not None else F.lit(None).cast("date")
+        if band.ordinal == 0 and band.lo > 1:
+            ranges.append((band, month_start(s), month_start(s)))
+        elif band.ordinal == 0:
+            pres_from = month_start(s)
+        ranges.append((band, pres_from, pres_to))
+    for band, pres_from, pres_to in ranges:
         events.append(_ev(band.ordinal, pres_from, d_pres=1))
         events.append(_ev(band.ordinal, F.when(pres_to.isNotNull(), next_month(pres_to)), d_pres=-1))
         base_from = F.greatest(pres_from, active_from)
@@ -63,7 +72,7 @@ def tenure_events(start: str = "data_inicio", end: str = "data_cancelamento") ->
         events.append(_ev(band.ordinal, F.when(non_empty & base_to.isNotNull(), next_month(base_to)), d_base=-1))
     # A cancellation counts when the contract was in the opening base of the
     # cancellation month; its band is the band it is in on that month's first day.
-    cancel_band = F.when(active_to == month_start(s), F.lit(0)).otherwise(band_ordinal(F.datediff(active_to, s)))
+    cancel_band = F.when(active_to == month_start(s), F.lit(0)).otherwise(band_ordinal(F.datediff(active_to, s), bands))
     events.append(
         _ev(0, F.when(active_from <= active_to, active_to), d_canc=1, band_col=cancel_band)
     )
@@ -72,9 +81,9 @@ def tenure_events(start: str = "data_inicio", end: str = "data_cancelamento") ->
     return F.filter(F.array(*events), lambda ev: ev["mes"].isNotNull())
 
 
-def tenure_flow(parsed_contracts: DataFrame) -> DataFrame:
+def tenure_flow(parsed_contracts: DataFrame, bands: Sequence[Band] = TENURE_BANDS) -> DataFrame:
     """Flow metrics per calendar month and tenure band, in month and band order."""
-    exploded = parsed_contracts.select(F.explode(tenure_events()).alias("ev")).select(
+    exploded = parsed_contracts.select(F.explode(tenure_events(bands=bands)).alias("ev")).select(
         *[F.col("ev")[f].alias(f) for f in _FIELDS]
     )
     events = exploded.groupBy("faixa", "mes").agg(*[F.sum(f).alias(f) for f in _FIELDS[2:]])
@@ -87,7 +96,7 @@ def tenure_flow(parsed_contracts: DataFrame) -> DataFrame:
     )
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     grid = bounds.select(F.explode(month_sequence(lo, hi)).alias("mes")).select(
-        "mes", F.explode(F.array(*[F.lit(b.ordinal) for b in TENURE_BANDS])).alias("faixa")
+        "mes", F.explode(F.array(*[F.lit(b.ordinal) for b in bands])).alias("faixa")
     )
     joined = grid.join(events, on=["faixa", "mes"], how="left").fillna(0, subset=list(_FIELDS[2:]))
     running = Window.partitionBy("faixa").orderBy("mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -101,6 +110,6 @@ def tenure_flow(parsed_contracts: DataFrame) -> DataFrame:
     ).where(F.col("presentes") > 0)
     return counted.orderBy("mes", "faixa").select(
         month_label("mes").alias("mes"),
-        band_label_of("faixa").alias("faixa_tempo_de_casa"),
+        band_label_of("faixa", bands).alias("faixa_tempo_de_casa"),
         *flow_metrics(F.col("base"), F.col("canc"), F.col("ativ")),
     )

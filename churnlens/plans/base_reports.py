@@ -257,9 +257,15 @@ def churn_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = F.lower(squeeze_ws("motivo_cancelamento"))
     motivo = F.when(reason.isNull() | (reason == ""), F.lit("nao informado")).otherwise(reason)
     counts = churned.groupBy(motivo.alias("motivo")).agg(F.count(F.lit(1)).alias("cancelamentos"))
-    total = F.sum("cancelamentos").over(Window.partitionBy())
-    rank = F.dense_rank().over(Window.orderBy(F.col("cancelamentos").desc()))
-    return counts.select(
+    # Free texts make many reasons, but few distinct counts: those are ranked.
+    sizes = counts.groupBy("cancelamentos").agg((F.count(F.lit(1)) * F.col("cancelamentos")).alias("linhas"))
+    total, rank = F.col("total"), F.col("posicao")
+    ranked = sizes.select(
+        "cancelamentos",
+        F.sum("linhas").over(Window.partitionBy()).alias("total"),
+        F.dense_rank().over(Window.orderBy(F.col("cancelamentos").desc())).alias("posicao"),
+    )
+    return counts.join(ranked, "cancelamentos").select(
         "motivo",
         F.col("cancelamentos").cast("bigint").alias("cancelamentos"),
         rounded_ratio(F.col("cancelamentos"), total, empty=0.0).alias("participacao"),

@@ -17,7 +17,7 @@ from churnlens.operators.conform import (
     conform_tickets,
     conform_usage,
 )
-from churnlens.operators.merge import current_contracts, merge_customer_dimension
+from churnlens.operators.merge import current_contracts, merge_customer_dimension, merge_raw_contracts, typed_current
 from churnlens.plans import sql_text as q
 from churnlens.sources.sinks import overwrite_partitions, publish, published, published_version, write_table
 from churnlens.sources.tables import Tables
@@ -53,6 +53,18 @@ def contracts_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_contracts(Tables(spark, data_dir).contracts)
 
 
+def upsert_current_contracts(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Merge the contracts of ``data_dir`` into the table stored at ``table_dir`` and return its current state.
+
+    The stored table keeps the raw rows, so batches may come in any order or
+    again. Each merge is published as a version of its own: a stop leaves the
+    old one in place.
+    """
+    merged = merge_raw_contracts(Tables(spark, data_dir).contracts, published(spark, table_dir))
+    publish(merged, table_dir, published_version(spark, table_dir) + 1)
+    return typed_current(published(spark, table_dir))
+
+
 def write_payments(spark: SparkSession, data_dir: str, table_dir: str, quarantine_dir: str) -> None:
     good, bad = conform_payments(Tables(spark, data_dir).payments)
     overwrite_partitions(good, table_dir, ["mes"])

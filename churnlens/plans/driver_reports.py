@@ -6,6 +6,8 @@ labelled and dated as in the contract base, and from the conformed facts.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import drivers as d
@@ -268,15 +270,20 @@ LEFT JOIN us ON us.contrato_id = b.contrato_id LEFT JOIN pr ON pr.plano_id = b.p
 """
 
 
-def churn_risk_model(spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+def churn_risk_model(spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None, scores_dir: str | None = None) -> DataFrame:
     """Train a churn classifier on 80% of labelled contracts and score every contract.
 
-    The fitted pipeline and its feature list are saved under ``model_dir``
-    (default: the shared folder of the session).
+    The fitted pipeline and its feature list are saved under ``model_dir``, and
+    the scores as a table under ``scores_dir`` (default: the shared folder of the
+    session). The features are written once, since fitting reads them many times.
     """
-    model, scored = model_ops.train_and_score(contract_feature_table(spark, data_dir), seed)
+    features_dir = shared_path(spark, "churn_risk_features", uuid4().hex)
+    write_table(contract_feature_table(spark, data_dir), features_dir)
+    model, scored = model_ops.train_and_score(spark.read.parquet(features_dir), seed)
     model_ops.save_model(model, model_dir or shared_path(spark, "models", "churn_risk"))
-    return scored
+    scores_dir = scores_dir or shared_path(spark, "churn_risk_scores")
+    write_table(scored, scores_dir)
+    return spark.read.parquet(scores_dir)
 
 
 def usage_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

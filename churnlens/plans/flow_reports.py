@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.bands import bands_between
 from churnlens.operators.contracts import parse_contract_dates
 from churnlens.operators.flow import monthly_flow, segment_flow
 from churnlens.operators.labels import state_flow
@@ -54,6 +55,16 @@ def churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenure_flow(parsed_contracts(spark, data_dir))
 
 
+def churn_by_tenure_bands(
+    spark: SparkSession,
+    data_dir: str,
+    edges: Sequence[int] = (-1, 60, 180, 365, 730, 1_000_000_000),
+    labels: Sequence[str] = ("0-60 dias", "61-180 dias", "181-365 dias", "366-730 dias", "730+ dias"),
+) -> DataFrame:
+    """The tenure report with other bands: ages above one edge and up to the next, one label each."""
+    return tenure_flow(parsed_contracts(spark, data_dir), bands_between(edges, labels))
+
+
 def report_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` months of the monthly flow report."""
     return churn_monthly(spark, data_dir).orderBy("mes").limit(n)

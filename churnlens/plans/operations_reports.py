@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.metrics import rounded_ratio
 from churnlens.operators import operations as ops
 from churnlens.operators.labels import labelled_contracts
+from churnlens.operators.revenue import revenue_bridge, unbilled_months
 from churnlens.plans import flow_reports
 from churnlens.plans import sql_text as q
 from churnlens.plans.conformed import (
@@ -32,6 +33,16 @@ def billing_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.billing_by_month(payments_conform_load(spark, data_dir))
 
 
+def revenue_bridge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in billed revenue by new, returning, growing, shrinking and lost customers."""
+    return revenue_bridge(payments_conform_load(spark, data_dir))
+
+
+def unbilled_contract_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue leakage: customer-months with fewer invoices than live contracts."""
+    return unbilled_months(contracts_current(spark, data_dir), payments_conform_load(spark, data_dir))
+
+
 def unpaid_invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open receivables per billing month and band of days late."""
     return ops.unpaid_aging(payments_conform_load(spark, data_dir))
@@ -164,6 +175,47 @@ _PAY = f"pay AS ({PAYMENTS_CONFORM_SQL})"
 _USE = f"use AS ({USAGE_CONFORM_SQL})"
 _TK = f"tk AS ({TICKETS_CONFORM_SQL})"
 
+REVENUE_BRIDGE_SQL = f"""
+WITH pay AS ({PAYMENTS_CONFORM_SQL}),
+b AS (SELECT customer_id, CAST(mes || '-01' AS DATE) AS m,
+        CAST(round_even(COALESCE(sum(CAST(valor_fatura AS DECIMAL(30, 6))), 0), 2) AS DECIMAL(30, 2)) AS v
+      FROM pay GROUP BY ALL),
+cal AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM b),
+pairs AS (
+  SELECT cal.m, c.customer_id, n.v AS now, p.v AS before,
+    EXISTS (SELECT 1 FROM b o WHERE o.customer_id IS NOT DISTINCT FROM c.customer_id AND o.m < cal.m) AS known
+  FROM cal CROSS JOIN (SELECT DISTINCT customer_id FROM b) c
+  LEFT JOIN b n ON n.m = cal.m AND n.customer_id IS NOT DISTINCT FROM c.customer_id
+  LEFT JOIN b p ON p.m = cal.m - INTERVAL 1 MONTH AND p.customer_id IS NOT DISTINCT FROM c.customer_id
+)
+SELECT strftime(m, '%Y-%m') AS mes,
+  CAST(COALESCE(sum(before), 0) AS DOUBLE) AS receita_anterior,
+  CAST(COALESCE(sum(now) FILTER (WHERE before IS NULL AND NOT known), 0) AS DOUBLE) AS receita_nova,
+  CAST(COALESCE(sum(now) FILTER (WHERE before IS NULL AND known), 0) AS DOUBLE) AS receita_retorno,
+  CAST(COALESCE(sum(now - before) FILTER (WHERE now > before), 0) AS DOUBLE) AS expansao,
+  CAST(COALESCE(sum(before - now) FILTER (WHERE now < before), 0) AS DOUBLE) AS contracao,
+  CAST(COALESCE(sum(before) FILTER (WHERE now IS NULL), 0) AS DOUBLE) AS receita_perdida,
+  CAST(COALESCE(sum(now), 0) AS DOUBLE) AS receita,
+  count(*) FILTER (WHERE now IS NOT NULL AND before IS NULL AND NOT known) AS clientes_novos,
+  count(*) FILTER (WHERE now IS NOT NULL AND before IS NULL AND known) AS clientes_retorno,
+  count(*) FILTER (WHERE now IS NULL AND before IS NOT NULL) AS clientes_perdidos
+FROM pairs GROUP BY m ORDER BY m
+"""
+
+UNBILLED_MONTHS_SQL = f"""
+WITH {q.CURRENT_CONTRACTS}, pay AS ({PAYMENTS_CONFORM_SQL}),
+cal AS (SELECT CAST(unnest(generate_series(min(CAST(mes || '-01' AS DATE)), max(CAST(mes || '-01' AS DATE)), INTERVAL 1 MONTH)) AS DATE) AS m
+        FROM pay),
+live AS (
+  SELECT customer_id, strftime(m, '%Y-%m') AS mes, count(*) AS contratos_vivos
+  FROM parsed JOIN cal ON s <= last_day(m) AND (e IS NULL OR e >= m) AND (e IS NULL OR e >= s) GROUP BY ALL
+),
+inv AS (SELECT customer_id, mes, count(*) AS n FROM pay GROUP BY ALL)
+SELECT live.*, COALESCE(n, 0) AS faturas, contratos_vivos - COALESCE(n, 0) AS faltantes
+FROM live LEFT JOIN inv ON inv.mes = live.mes AND inv.customer_id IS NOT DISTINCT FROM live.customer_id
+WHERE contratos_vivos > COALESCE(n, 0)
+"""
+
 BILLING_MONTHLY_SQL = f"""
 WITH {_PAY}
 SELECT mes, CAST(count(*) AS BIGINT) AS faturas, CAST(count(DISTINCT customer_id) AS BIGINT) AS clientes,
