@@ -104,6 +104,11 @@ def calendar_bounds(events: DataFrame) -> DataFrame:
     )
 
 
+def last_month(cancelled: Column, today=None) -> Column:
+    """The last cancellation month, else the month of ``today`` where that is given."""
+    return cancelled if today is None else F.coalesce(cancelled, month_start(F.lit(today).cast("date")))
+
+
 def flow_metrics(base: Column | str, cancelled: Column | str, new: Column | str) -> list[Column]:
     """The six metric columns from the three counts."""
     base, cancelled, new = (F.col(c) if isinstance(c, str) else c for c in (base, cancelled, new))
@@ -118,17 +123,17 @@ def flow_metrics(base: Column | str, cancelled: Column | str, new: Column | str)
     ]
 
 
-def flow_report_from_events(events: DataFrame, by: Sequence[str] = (), end_month: Column | None = None) -> DataFrame:
+def flow_report_from_events(events: DataFrame, by: Sequence[str] = (), end_month: Column | None = None, today=None) -> DataFrame:
     """Dense months x segments flow report from aggregated events.
 
     Rows whose segment has a null value count in the calendar bounds only.
     ``end_month`` overrides the last calendar month (a date column of the
-    bounds row, or a literal).
+    bounds row, or a literal); ``today`` ends the calendar when nothing was cancelled.
     """
     by = list(by)
     bounds = calendar_bounds(events)
     lo = bounds.select("lo").scalar()
-    hi = end_month if end_month is not None else bounds.select("hi").scalar()
+    hi = end_month if end_month is not None else last_month(bounds.select("hi").scalar(), today)
 
     present = events
     for c in by:
@@ -151,15 +156,15 @@ def flow_report_from_events(events: DataFrame, by: Sequence[str] = (), end_month
     ).orderBy("mes", *by)
 
 
-def monthly_flow(parsed_contracts: DataFrame) -> DataFrame:
+def monthly_flow(parsed_contracts: DataFrame, today=None) -> DataFrame:
     """Six flow metrics per calendar month over all contract rows."""
-    return flow_report_from_events(aggregate_flow_events(parsed_contracts))
+    return flow_report_from_events(aggregate_flow_events(parsed_contracts), today=today)
 
 
-def segment_flow(parsed_contracts: DataFrame, by: Sequence[str]) -> DataFrame:
+def segment_flow(parsed_contracts: DataFrame, by: Sequence[str], today=None) -> DataFrame:
     """Flow metrics per calendar month and any fixed contract attributes.
 
     A segment is a combination of values that occurs with no null among them;
     rows with a null segment value count only in the calendar bounds.
     """
-    return flow_report_from_events(aggregate_flow_events(parsed_contracts, by), by)
+    return flow_report_from_events(aggregate_flow_events(parsed_contracts, by), by, today=today)

@@ -55,19 +55,23 @@ def attach_state(contracts: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.withColumn("uf", F.coalesce(F.col("uf"), F.lit(UNKNOWN_STATE)))
 
 
-def state_flow(parsed_contracts: DataFrame, customers: DataFrame) -> DataFrame:
+def state_flow(parsed_contracts: DataFrame, customers: DataFrame, today=None, one_unknown: bool = False) -> DataFrame:
     """Flow metrics per month and holder state.
 
     Events are first summed per customer and month, so the join to customers
     moves one row per customer-month, however many contracts a customer holds,
     and a hot corporate account costs no more than any other customer.
+    With ``one_unknown``, null, blank and unmatched states share one label.
     """
     per_customer = aggregate_flow_events(parsed_contracts, ["customer_id"])
     with_state = attach_state(per_customer, customers)
+    if one_unknown:
+        known = F.nullif(F.nullif(F.upper("uf"), F.lit("")), F.lit(UNKNOWN_STATE.upper()))
+        with_state = with_state.withColumn("uf", F.coalesce(known, F.lit(UNKNOWN_STATE.upper())))
     events = with_state.groupBy("uf", "mes").agg(
         F.sum("d_base").alias("d_base"), F.sum("d_canc").alias("d_canc"), F.sum("d_ativ").alias("d_ativ")
     )
-    return flow_report_from_events(events, ["uf"])
+    return flow_report_from_events(events, ["uf"], today=today)
 
 
 def labelled_contracts(parsed_contracts: DataFrame, lookback_days: int = LOOKBACK_DAYS, today=None) -> DataFrame:

@@ -29,7 +29,7 @@ from churnlens.functions.dates import (
     month_start_on_or_after,
     next_month,
 )
-from churnlens.operators.flow import flow_metrics
+from churnlens.operators.flow import flow_metrics, last_month
 
 _FIELDS = ("faixa", "mes", "d_pres", "d_base", "d_canc", "d_ativ")
 
@@ -81,7 +81,7 @@ def tenure_events(start: str = "data_inicio", end: str = "data_cancelamento", ba
     return F.filter(F.array(*events), lambda ev: ev["mes"].isNotNull())
 
 
-def tenure_flow(parsed_contracts: DataFrame, bands: Sequence[Band] = TENURE_BANDS) -> DataFrame:
+def tenure_flow(parsed_contracts: DataFrame, bands: Sequence[Band] = TENURE_BANDS, today=None) -> DataFrame:
     """Flow metrics per calendar month and tenure band, in month and band order."""
     exploded = parsed_contracts.select(F.explode(tenure_events(bands=bands)).alias("ev")).select(
         *[F.col("ev")[f].alias(f) for f in _FIELDS]
@@ -94,7 +94,7 @@ def tenure_flow(parsed_contracts: DataFrame, bands: Sequence[Band] = TENURE_BAND
         month_start(F.min("data_inicio")).alias("lo"),
         month_start(F.max("data_cancelamento")).alias("hi"),
     )
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    lo, hi = bounds.select("lo").scalar(), last_month(bounds.select("hi").scalar(), today)
     grid = bounds.select(F.explode(month_sequence(lo, hi)).alias("mes")).select(
         "mes", F.explode(F.array(*[F.lit(b.ordinal) for b in bands])).alias("faixa")
     )
