@@ -118,6 +118,7 @@ def small_batches(batches: Iterator[pd.DataFrame], chars: int, text: str = "text
 
 def return_memory() -> None:
     """Hand freed memory back to the system, since idle Python workers stay and would keep it."""
+    _powers.cache_clear()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
