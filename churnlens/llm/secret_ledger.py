@@ -78,8 +78,9 @@ def scan_unseen(
     texts = versions.select(F.col(path).alias("at"), blob_of(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     firsts = copies.groupBy("blob").agg(F.min("at").alias("first"))
     if ledger is None:
-        further = copies.join(firsts, "blob").where("at != first").select("at")
-        todo = remove_keys(texts, "at", written(further, "secret-copies")).withColumn("rules", F.lit(keys))
+        version = F.struct("at", "blob")  # a path may hold a copy in one version and a text of its own in another
+        further = copies.join(firsts, "blob").where("at != first").select(version.alias("version"))
+        todo = remove_keys(texts.withColumn("version", version), "version", written(further, "secret-copies")).withColumn("rules", F.lit(keys))
     else:
         seen = ledger.groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("seen"))
         lacking = F.array_except(F.lit(keys), F.coalesce("seen", F.array().cast("array<string>")))

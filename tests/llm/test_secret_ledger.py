@@ -33,6 +33,15 @@ def test_spans_reach_every_copy(spark):
     assert got[2] == got[3] == got[4] == got[7] == []
 
 
+def test_a_path_with_a_copied_and_a_unique_version(spark):
+    rows = [(1, TEXTS[0]), (2, TEXTS[0]), (2, TEXTS[6]), (3, TEXTS[6])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ledger = scan_unseen(docs)
+    assert ledger.count() == 2
+    found = findings_by_path(docs, ledger).collect()
+    assert sorted((r.doc_id, r.findings[0].kind) for r in found) == [(1, "assign"), (2, "assign"), (2, "hex"), (3, "hex")]
+
+
 def test_only_unseen_pairs_are_scanned(spark):
     docs = _docs(spark)
     ledger = scan_unseen(docs)
