@@ -74,13 +74,27 @@ def _transformed() -> list[Column]:
 
 
 def _groups(stats: DataFrame, lang: str, source: str) -> DataFrame:
-    """The group each (language, source) pair is judged in."""
+    """Per (language, source) pair, the group it is judged in and all groups whose estimates it counts in.
+
+    The estimate of a language or of all texts rests on every row there, also on
+    those of sources that have a group of their own. It is left out where no pair
+    is judged by it.
+    """
     pairs = stats.groupBy(lang, source).agg(F.count("*").alias("n"))
-    langs = pairs.groupBy(F.col(lang).alias("lang_")).agg(F.sum("n").alias("in_lang"))
-    group = F.when(F.col("n") >= LEAST_ROWS, F.to_json(F.struct(F.lit(2), lang, source)))
-    group = group.when(F.col("in_lang") >= LEAST_ROWS, F.to_json(F.struct(F.lit(1), lang))).otherwise("all")
-    return pairs.join(langs, F.col(lang).eqNullSafe(F.col("lang_"))).select(
-        F.col(lang).alias("lang_"), F.col(source).alias("source_"), group.alias("group_")
+    langs = pairs.groupBy(F.col(lang).alias("lang_")).agg(F.sum("n").alias("in_lang"), F.min("n").alias("least"))
+    small = langs.agg(F.min("in_lang").alias("least_lang"))
+    own, whole = F.to_json(F.struct(F.lit(2), lang, source)), F.to_json(F.struct(F.lit(1), lang))
+    by_own, by_lang = F.col("n") >= LEAST_ROWS, F.col("in_lang") >= LEAST_ROWS
+    counted = F.array(
+        F.when(by_own, own),
+        F.when(by_lang & (F.col("least") < LEAST_ROWS), whole),
+        F.when(F.col("least_lang") < LEAST_ROWS, F.lit("all")),
+    )
+    return pairs.join(langs, F.col(lang).eqNullSafe(F.col("lang_"))).crossJoin(F.broadcast(small)).select(
+        F.col(lang).alias("lang_"),
+        F.col(source).alias("source_"),
+        F.when(by_own, own).when(by_lang, whole).otherwise("all").alias("group_"),
+        F.array_compact(counted).alias("counted_"),
     )
 
 
@@ -132,21 +146,23 @@ def outlier_distances(stats: DataFrame, lang: str = "lang", source: str = "sourc
     """Add ``distance``: how far each row lies from the bulk of its language and source.
 
     Null languages and sources are groups of their own; a group with fewer than
-    ``LEAST_ROWS`` rows is judged with its language, or with all rows.
+    ``LEAST_ROWS`` rows is judged by all rows of its language, or of the table.
     """
     stats = written(stats, "quality-counts")
     groups = _groups(stats, lang, source)
     here = F.col(lang).eqNullSafe(F.col("lang_")) & F.col(source).eqNullSafe(F.col("source_"))
     points = stats.withColumns(dict(zip(STATISTICS, _transformed()))).join(groups, here).drop("lang_", "source_")
     points = written(points, "quality-statistics")
-    estimate = written(_whitening(_start(points)), "quality-estimate")
+    members = points.select(F.explode("counted_").alias("group_"), *STATISTICS)
+    estimate = written(_whitening(_start(members)), "quality-estimate")
     for _ in range(steps):
-        measured = points.join(estimate, "group_").withColumn("distance", _distance())
+        measured = members.join(estimate, "group_").withColumn("distance", _distance())
         half = measured.groupBy("group_").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
         closer = measured.join(written(half, "quality-half"), "group_").where(F.col("distance") <= F.col("half"))
         estimate = written(_whitening(_moments(closer)), "quality-estimate")
+    half = members.join(estimate, "group_").withColumn("distance", _distance())
+    half = half.groupBy("group_").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
     measured = points.join(estimate, "group_").withColumn("distance", _distance())
-    half = measured.groupBy("group_").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
     scale = F.greatest(F.col("half") / CHI_SQUARE_MEDIAN, F.lit(1.0))
     return (
         measured.join(written(half, "quality-half"), "group_")

@@ -74,6 +74,16 @@ def test_statistics_and_outliers(spark):
     assert quality_outliers.outlier_distances(stats.drop("text").limit(0)).count() == 0
 
 
+def test_small_groups_are_judged_by_all_rows_of_their_language_or_table(spark):
+    # Made-up counts: ordinary texts from a large source, and poor ones from a rare source and a rare language.
+    kind = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_repeat_words long, n_capitals long"
+    clean = [(i, "en", "large", 300 + i % 97, 1500 + 5 * (i % 97) + i % 31, i % 3, i % 5, 20 + i % 11) for i in range(400)]
+    poor = [(1000 + i, *where, 300, 1500, 700 + i, 0, 700) for i, where in enumerate([("en", "rare")] * 5 + [("xx", "other")] * 5)]
+    found = quality_outliers.outlier_distances(spark.createDataFrame(clean + poor, kind)).toPandas().set_index("doc_id").distance
+    assert len(found) == 410
+    assert (found[found.index >= 1000] > quality_outliers.CUTOFF).all() and (found[found.index < 1000] <= quality_outliers.CUTOFF).all()
+
+
 def test_growth_moves_documents_only_into_the_new_shard(spark):
     keys = spark.range(20_000).withColumnRenamed("id", "doc_id")
     placed = keys.select("doc_id", *[shard_of(F.col("doc_id"), shard_tree(n)).alias(f"s{n}") for n in (40, 41, 42)]).toPandas()
