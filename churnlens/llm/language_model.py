@@ -7,9 +7,9 @@ word: frequent words have a symbol of their own, the others share one per class
 and divide it by their counts. A word never seen in training has the
 probability of one further, unseen word of its class.
 
-Training runs in parallel on a share of the training documents that grows with
-the table. Each trainer passes over its own texts, and the weights are averaged
-between passes. Counts of rare words never leave the cluster: only words
+Training runs in parallel on all training documents, with a number of trainers
+that grows with the table. Each trainer passes over its own texts, and the
+weights are averaged on the cluster between passes. Counts of rare words never leave the cluster: only words
 frequent enough for a table of fixed size travel with the tasks, and documents
 meet the counts of the others in a join.
 """
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.recurrent_network import LANES, Network, score_texts, start_network, train
@@ -33,9 +33,9 @@ CLASSES = 64
 SYMBOLS = 1024  # words that the network predicts one by one
 COUNTED = 200_000  # most frequent words whose counts travel with the tasks
 END = np.uint64(1)  # hash of the end token
-TRAIN_SHARE = 1 / 64  # of the training documents, beside the first TRAIN_DOCS
-TRAIN_DOCS = 1_500
-TRAINERS = 6
+TRAINERS = 6  # at least
+TRAINER_TOKENS = 4_000_000  # a further trainer joins for each so many tokens
+PARTS = 64  # pieces that the weights are averaged in, so that no task holds those of all trainers
 PASSES = 2
 TRAINER_STEPS = 150_000  # tokens below which a trainer repeats its texts
 BATCH_CHARS = 12_000_000  # characters of text a task works on at a time
@@ -122,12 +122,23 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     )
 
 
-def fit_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Network:
+def trainers_for(tokens: int) -> int:
+    return max(TRAINERS, -(-tokens // TRAINER_TOKENS))
+
+
+def _average(parts: pd.DataFrame) -> pd.DataFrame:
+    """One piece of the weights, averaged over the trainers by the tokens they saw."""
+    parts = parts.sort_values("trainer")
+    mean = sum(s * np.frombuffer(w, np.float32) for s, w in zip(parts.seen / parts.seen.sum(), parts.weights))
+    return pd.DataFrame({"part": parts.part.head(1), "weights": [mean.astype(np.float32).tobytes()]})
+
+
+def fit_network(docs: DataFrame, vocabulary: Vocabulary, doc: str = "doc_id", text: str = "text") -> Network:
     """Train on all ``docs``: ``PASSES`` rounds of parallel trainers whose weights are averaged."""
     bound_batches(docs)
     start = start_network(vocabulary.weights, vocabulary.first)
-    rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    shared = rows.repartition(TRAINERS, F.xxhash64("text")).select("text")
+    rows = docs.select(F.col(doc).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    shared = rows.repartition(trainers_for(vocabulary.total), F.xxhash64("doc_id", "text")).select("text")
 
     def trainer(weights: np.ndarray):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,16 +160,18 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
             if held:
                 learn(np.concatenate(held))
             if seen:
-                yield pd.DataFrame({"weights": [net.to_bytes()], "seen": [seen]})
+                parts = np.array_split(np.frombuffer(net.to_bytes(), np.float32), PARTS)
+                number = TaskContext.get().partitionId()
+                yield pd.DataFrame({"part": range(PARTS), "trainer": number, "seen": seen, "weights": [p.tobytes() for p in parts]})
 
         return run
 
     weights = np.concatenate([a.ravel() for a in start.arrays()])
     for _ in range(PASSES):
-        found = shared.mapInPandas(trainer(weights), "weights binary, seen long").collect()  # one row per trainer
+        trained = shared.mapInPandas(trainer(weights), "part int, trainer int, seen long, weights binary")
+        found = trained.groupBy("part").applyInPandas(_average, "part int, weights binary").collect()  # PARTS rows
         if found:
-            share = np.array([r.seen for r in found]) / sum(r.seen for r in found)
-            weights = sum(s * np.frombuffer(r.weights, np.float32) for s, r in zip(share, found)).astype(np.float32)
+            weights = np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(found, key=lambda r: r.part)])
     return start.from_vector(weights)
 
 
@@ -207,12 +220,6 @@ def score_documents(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
     )
 
 
-def training_share(docs: DataFrame, doc: str = "doc_id") -> Column:
-    """Picks the documents that the network itself is trained on, by a hash of their id."""
-    share = min(1.0, TRAIN_SHARE + TRAIN_DOCS / max(1, docs.select(doc).count()))
-    return F.pmod(F.xxhash64(doc), F.lit(1_000_000)) < int(share * 1_000_000)
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and model log-probability of every document, learned from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -220,7 +227,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     counts = written(count_tokens(training), "token-counts")
     vocabulary = build_vocabulary(counts)
-    network = fit_network(training.where(training_share(training)), vocabulary)
+    network = fit_network(training, vocabulary)
     scored = score_documents(docs, counts, vocabulary, network)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score"

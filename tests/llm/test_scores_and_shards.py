@@ -57,6 +57,20 @@ def test_language_model_beats_its_baseline(spark, small):
         assert r.base_score == pytest.approx(sum(np.log10(seen[w] + 1) - total for w in tokens[r.doc_id]))
 
 
+def test_language_model_trains_on_every_training_document(spark, scratch, monkeypatch):
+    docs = spark.range(6_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    given = []
+
+    def untrained(docs, vocabulary):
+        given.append(docs.count())
+        return language_model.start_network(vocabulary.weights, vocabulary.first)
+
+    monkeypatch.setattr(language_model, "fit_network", untrained)
+    found = language_model.language_model_scores(spark, scratch)
+    assert given == [found.where("not held_out").count()]
+
+
 def test_quality_views(spark, small):
     found = quality_cotraining.quality_scores(spark, small).join(_labelled(spark, small, "quality"), "doc_id").where("held_out").toPandas()
     assert (found.kept == (found.truth == 1)).mean() > 0.95
