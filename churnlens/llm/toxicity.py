@@ -90,12 +90,14 @@ class ToxicityModel:
         """Summed weight of the matches, and the same per hundred characters."""
         if not self.lexicon:
             return 0.0, 0.0
-        hits, excused = [], []
-        for end, (length, weight) in self._automaton().iter(fold(text)):
-            (excused if weight is None else hits).append((end - length + 1, end, weight))
-        if excused:
-            hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b, _ in excused)]
-        total = sum(w for _, _, w in hits)
+        found = [(end, end - length + 1, weight) for end, (length, weight) in self._automaton().iter(fold(text))]
+        # From the last match back, an exception that began no later than a match and ends no earlier covers it.
+        total, covered_from = 0.0, len(text) * 2 + 2
+        for _, start, weight in sorted(found, key=lambda match: (-match[0], match[2] is not None)):
+            if weight is None:
+                covered_from = min(covered_from, start)
+            elif start < covered_from:
+                total += weight
         return math.log1p(total), math.log1p(100 * total / (len(text) + 100))
 
     def score(self, text: str) -> float:
@@ -155,10 +157,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic")
             seen = (Counter(), Counter())
             for t, y in zip(b.text, b.toxic):
                 seen[y > 0].update(_terms(t))
-            terms = list(seen[1])  # a term that no toxic text holds can't enter the lexicon
-            yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
-            rest = [t for t in seen[0] if t not in seen[1]]
-            yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [seen[0][t] for t in rest]})
+            terms = list(seen[0].keys() | seen[1].keys())
+            if terms:
+                yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
 
     total = {bool(r.toxic): r["count"] for r in rows.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
     counts = (
