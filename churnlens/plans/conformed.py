@@ -19,7 +19,7 @@ from churnlens.operators.conform import (
 )
 from churnlens.operators.merge import current_contracts, merge_customer_dimension, merge_raw_contracts, typed_current
 from churnlens.plans import sql_text as q
-from churnlens.sources.sinks import overwrite_partitions, publish, published, published_version, write_table
+from churnlens.sources.sinks import overwrite_partitions, publish_next, published, write_table
 from churnlens.sources.tables import Tables
 
 
@@ -61,8 +61,7 @@ def upsert_current_contracts(spark: SparkSession, data_dir: str, table_dir: str)
     old one in place.
     """
     merged = merge_raw_contracts(Tables(spark, data_dir).contracts, published(spark, table_dir))
-    publish(merged, table_dir, published_version(spark, table_dir) + 1)
-    return typed_current(published(spark, table_dir))
+    return typed_current(publish_next(merged, table_dir))
 
 
 def write_payments(spark: SparkSession, data_dir: str, table_dir: str, quarantine_dir: str) -> None:
@@ -183,5 +182,4 @@ def store_customer_dimension(spark: SparkSession, data_dir: str, table_dir: str,
     one in place, and loading the same customers again changes nothing.
     """
     merged = merge_customer_dimension(published(spark, table_dir), Tables(spark, data_dir).customers, load_date)
-    publish(merged, table_dir, published_version(spark, table_dir) + 1)
-    return published(spark, table_dir)
+    return publish_next(merged, table_dir)

@@ -21,7 +21,7 @@ from churnlens.plans.conformed import (
     usage_conform_load,
 )
 from churnlens.session import shared_path
-from churnlens.sources.sinks import write_table
+from churnlens.sources.sinks import publish_next, write_table
 
 
 def base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,16 +274,19 @@ def churn_risk_model(spark: SparkSession, data_dir: str, seed: int = 42, model_d
     """Train a churn classifier on 80% of labelled contracts and score every contract.
 
     The fitted pipeline and its feature list are saved under ``model_dir``, and
-    the scores as a table under ``scores_dir`` (default: the shared folder of the
-    session). The features are written once, since fitting reads them many times.
+    the scores as a table under ``scores_dir``. Without ``scores_dir`` they are
+    published in versions under the shared folder of the session, so the result of
+    an earlier run stays readable. The features are written once, since fitting
+    reads them many times.
     """
     features_dir = shared_path(spark, "churn_risk_features", uuid4().hex)
     write_table(contract_feature_table(spark, data_dir), features_dir)
     model, scored = model_ops.train_and_score(spark.read.parquet(features_dir), seed)
     model_ops.save_model(model, model_dir or shared_path(spark, "models", "churn_risk"))
-    scores_dir = scores_dir or shared_path(spark, "churn_risk_scores")
-    write_table(scored, scores_dir)
-    return spark.read.parquet(scores_dir)
+    if scores_dir:
+        write_table(scored, scores_dir)
+        return spark.read.parquet(scores_dir)
+    return publish_next(scored, shared_path(spark, "churn_risk_scores"))
 
 
 def usage_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ def flow_reports_from_csv(
     """Export the monthly, plan, state and tenure reports, each to its own folder, and return them as one table.
 
     ``today`` ends the calendar when nothing was cancelled; ``one_unknown`` gives
-    null, blank and unmatched states one label.
+    null, blank and unmatched states one label. Without ``out_dir`` every run exports to a folder of
+    its own under the session's shared folder.
     """
-    out_dir = out_dir or shared_path(spark, "exports", "flow")
+    out_dir = out_dir or shared_path(spark, "exports", "flow", uuid4().hex)
     contracts = parse_contract_dates(csv_scan(spark, contracts_path, RAW_SCHEMAS["fato_contratos"]))
     customers = csv_scan(spark, customers_path, RAW_SCHEMAS["dim_clientes"])
     reports = {

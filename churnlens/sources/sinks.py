@@ -70,3 +70,9 @@ def published(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version, or None before the first."""
     version = published_version(spark, path)
     return None if version < 0 else spark.read.parquet(os.path.join(path, f"version-{version}"))
+
+
+def publish_next(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` after the newest version and return it as stored."""
+    publish(df, path, published_version(df.sparkSession, path) + 1)
+    return published(df.sparkSession, path)

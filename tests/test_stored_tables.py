@@ -1,6 +1,6 @@
 """Jobs that write: run again, they leave one correct copy."""
 
-from churnlens.plans import conformed, driver_reports
+from churnlens.plans import conformed, driver_reports, quality_reports
 from churnlens.sources.tables import RAW_SCHEMAS
 
 
@@ -36,3 +36,9 @@ def test_risk_scores_are_stored(spark, data_root, scratch):
     scored = driver_reports.churn_risk_model(spark, f"{data_root}/sf0.001", model_dir=f"{scratch}/model", scores_dir=f"{scratch}/scores")
     stored = spark.read.parquet(f"{scratch}/scores")
     assert stored.count() == scored.count() > 0 and stored.columns == scored.columns
+
+
+def test_an_export_stays_readable_after_the_next_run(spark, data_root):
+    first = quality_reports.churn_report_export(spark, f"{data_root}/odd")
+    n = first.count()
+    assert quality_reports.churn_report_export(spark, f"{data_root}/odd").count() == first.count() == n > 0
