@@ -118,7 +118,7 @@ def _coded(ordered: DataFrame) -> DataFrame:
         (~said.rlike(rf"[^{SPACES}]")).alias("blank"),
         said.rlike(rf"[.!?][{SPACES}]*\z").alias("ended"),
         F.when(initial == "s", SYSTEM).when(initial == "u", USER).when(initial == "a", ASSISTANT).otherwise(OTHER).alias("initial"),
-    )
+    )
     again = F.row_number().over(Window.partitionBy("conv_id", "role", "said").orderBy("position")) > 1
     fault = F.when(F.col("blank"), BLANK).when(again, DUPLICATE).when(F.col("ended"), WHOLE).otherwise(TRUNCATED)
     return told.select("conv_id", "turn", "position", (fault * 4 + F.col("initial")).alias("code"))
@@ -199,7 +199,7 @@ def repairs(
         "conv_id", "position", "part",
         F.coalesce("new_role", "role").alias("role"),
         F.when(F.col("part") == F.col("own"), F.col("text")).otherwise("").alias("text"),
-    )
+    )
     return found.where("position is null").select("conv_id", *COUNTS, "audit"), repaired
 
 

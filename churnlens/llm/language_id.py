@@ -151,7 +151,7 @@ def fit_languages(labelled: DataFrame, pieces: list[bytes], text: str = "text",
         labelled.where(F.col(lang).isNotNull())
         .select(F.col(lang).alias("lang"), F.explode(words(F.col(text))).alias("word"))
         .groupBy("lang", "word").count()
-    )
+    )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= FIT_WORDS).toPandas()
     languages = sorted(top["lang"].unique())

@@ -161,7 +161,7 @@ def duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "text", s
     return (
         members.join(links.withColumnRenamed("node", "first"), "first", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
-    )
+    )
 
 
 def _blocks(sketches: DataFrame, firsts: DataFrame) -> DataFrame:

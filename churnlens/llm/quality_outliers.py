@@ -179,4 +179,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlier_distances(stats).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("distance") <= CUTOFF)).alias("kept"), "distance",
-    )
+    )

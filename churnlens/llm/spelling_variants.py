@@ -105,5 +105,5 @@ def spelling_variants(words: DataFrame, word: str = "word") -> DataFrame:
             F.when(variant, F.col("best.near")).alias("form"), F.when(variant, -F.col("best.minus")).alias("form_n"),
         ),
         "variant-forms",
-    )
+    )
     return forms.join(_roots(forms), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -35,7 +35,7 @@ LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o", "р": "p",
     "ѕ": "s", "т": "t", "у": "y", "х": "x", "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o",
     "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ł": "l", "ø": "o", "ß": "ss", "æ": "ae", "œ": "oe",
-}
+}
 # Digits and signs written for letters.
 SUBSTITUTES = {"0": "o", "1": "l", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "l", "|": "l"}
 # One letter for those that "1", "!" and "|" can all stand for.
@@ -167,7 +167,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic >= 3")
         .toPandas()
-    )
+    )
     lexicon = _lexicon(counts, total.get(True, 0), total.get(False, 0))
     model = ToxicityModel(lexicon, _exceptions(rows, lexicon))
 
@@ -204,7 +204,7 @@ def _exceptions(rows: DataFrame, lexicon: dict[str, float]) -> tuple[str, ...]:
         .groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .where("n >= 5 and toxic * 20 <= n")
         .orderBy(F.desc("n"), "phrase").limit(LEXICON_SIZE)
-    )
+    )
     return tuple(r.phrase for r in found.collect())
 
 

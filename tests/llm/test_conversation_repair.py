@@ -55,7 +55,7 @@ TURNS = [
     (3, None, None, None, None), (3, None, "user", "", None),
     (4, 7, "assistant", "Cut off in the", 1), (4, 9, "user", "Why? ", 1),
     (5, 1, "user", "long. " * 100_000, 1), (5, 2, "assistant", "Fine!", 1),
-]
+]
 
 
 @pytest.fixture(scope="module")
