@@ -54,7 +54,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
         (F.length("pieces.ids") / 4).cast("long").alias("n_tokens"),
         F.col("pieces.ids").alias("ids"),
         (F.col("pieces.decoded") == F.col("text")).alias("round_trip"),
-    )
+    )
 
 
 STAGES = [
