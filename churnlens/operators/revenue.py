@@ -34,7 +34,7 @@ def revenue_bridge(invoices: DataFrame) -> DataFrame:
     steps = billed.select(
         "m", "valor",
         F.lag("m").over(order).alias("antes"), F.lag("valor").over(order).alias("valor_antes"), F.lead("m").over(order).alias("depois"),
-    )
+    )
     value, before, follows = F.col("valor"), F.col("valor_antes"), next_month("antes") == F.col("m")
     kind = (
         F.when(F.col("antes").isNull(), "receita_nova")
@@ -57,7 +57,7 @@ def revenue_bridge(invoices: DataFrame) -> DataFrame:
             *[F.sum(F.when(of(k), F.col("delta"))).alias(k) for k in MOVEMENTS],
             *[F.count_if(of(k)).alias(n) for k, n in zip(("receita_nova", "receita_retorno", "receita_perdida"), GROUPS)],
         )
-    )
+    )
     months = billed.sparkSession.range(1).select(F.explode(month_sequence(lo, hi)).alias("m"))
     money = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
     # One row per calendar month, so a window over all of them is small.
@@ -87,11 +87,11 @@ def unbilled_months(current: DataFrame, invoices: DataFrame) -> DataFrame:
         current.where(start.isNotNull() & (end.isNull() | (end >= start)))
         .select("customer_id", F.inline(changes)).where("m is not null")
         .groupBy("customer_id", "m").agg(F.sum("d").alias("d"))
-    )
+    )
     order = Window.partitionBy("customer_id").orderBy("m")
     held = changed.select(
         "customer_id", "m", F.sum("d").over(order).alias("vivos"), F.add_months(F.lead("m").over(order), -1).alias("ate")
-    ).where("vivos > 0")
+    ).where("vivos > 0")
     live = held.select(
         "customer_id", F.explode(month_sequence(F.greatest("m", lo), F.least("ate", hi))).alias("m"), "vivos", F.lit(0).alias("faturas")
     )
