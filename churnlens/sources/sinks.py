@@ -60,16 +60,25 @@ def published_version(spark: SparkSession, path: str) -> int:
     return -1 if newest is None else newest
 
 
+def version_folder(path: str, version: int) -> str:
+    return os.path.join(path, f"version-{version}")
+
+
+def announce(spark: SparkSession, path: str, version: int) -> None:
+    """Let readers see ``version``, whose folder must be complete."""
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(os.path.join(path, "versions"))
+
+
 def publish(df: DataFrame, path: str, version: int) -> None:
     """Write ``df`` as ``version``; readers see it once it is complete."""
-    write_table(df, os.path.join(path, f"version-{version}"))
-    df.sparkSession.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(os.path.join(path, "versions"))
+    write_table(df, version_folder(path, version))
+    announce(df.sparkSession, path, version)
 
 
 def published(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version, or None before the first."""
     version = published_version(spark, path)
-    return None if version < 0 else spark.read.parquet(os.path.join(path, f"version-{version}"))
+    return None if version < 0 else spark.read.parquet(version_folder(path, version))
 
 
 def publish_next(df: DataFrame, path: str) -> DataFrame:
