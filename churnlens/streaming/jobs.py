@@ -9,27 +9,36 @@ job restarts where it left off.
   additive, so late rows simply add to their month, and after each batch the
   report is rebuilt from the small month table and replaces the previous one.
 * Fact streams (invoices, usage, tickets) remove repeated ids across batches.
-  Each micro-batch writes only its own partition ``batch_id=N`` of the
+  Each micro-batch writes only its own partitions ``batch_id=N`` of the
   accepted rows and of its partial sums, with dynamic partition overwrite: if
   a batch is replayed after a failure it overwrites its own output, and rows
   are compared only with batches before it, so nothing is lost or counted
-  twice. Reports are sums over the per-batch partial sums, which are tiny.
+  twice. Copies of a row share its month, so accepted rows are kept by month and
+  only the months of the batch are read. Reports are sums over the per-batch
+  partial sums, which are tiny.
+* The watch list reads invoices, usage and tickets as one stream with one
+  checkpoint, so it doesn't matter which of them delivers first.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.functions.dates import month_label
 from churnlens.operators.conform import category_or_unknown, conform_payments, conform_tickets, conform_usage
 from churnlens.operators.contracts import parse_contract_dates
 from churnlens.operators.flow import aggregate_flow_events, flow_report_from_events
+from churnlens.operators.warning_signals import count_warnings, warning_rows, watch_list
 from churnlens.sources.sinks import overwrite_partitions, read_if_written, write_table
 from churnlens.sources.tables import RAW_SCHEMAS
 
+WATCH_LIST = "customer_id bigint, mes string, faturas_em_atraso bigint, usos_congestao_alta bigint, tickets bigint, sinais int"
+
 
 def raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
@@ -44,10 +53,23 @@ def _start(df: DataFrame, checkpoint_dir: str, handler, mode: str = "append", av
     return writer.start()
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None before the first write."""
-    written = read_if_written(spark, path)
-    return None if written is None else written.where(F.col("batch_id") < batch_id)
+def _months(rows: DataFrame) -> list[str]:
+    """The months of a batch. There are no more than the calendar has, so the driver can hold them."""
+    return [r.mes for r in rows.select("mes").distinct().collect()]
+
+
+def _unseen(rows: DataFrame, path: str, key: list[str], batch_id: int) -> DataFrame:
+    """Rows whose ``key`` no batch before ``batch_id`` has stored at ``path``; reads only the months of ``rows``."""
+    stored = read_if_written(rows.sparkSession, path)
+    if stored is None:
+        return rows
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("mes").isin(_months(rows)))
+    return rows.join(earlier.select(*key), key, "left_anti")
+
+
+def _store(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Keep what a batch accepted, by month; a replayed batch replaces its own rows."""
+    overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, ["mes", "batch_id"])
 
 
 def start_contract_flow(spark: SparkSession, source_dir: str, report_dir: str, checkpoint_dir: str,
@@ -79,16 +101,10 @@ def start_payments_billing(spark: SparkSession, source_dir: str, out_dir: str, c
     def process(batch: DataFrame, batch_id: int) -> None:
         good, bad = conform_payments(batch)
         overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_dir, ["batch_id"])
-        seen = _earlier_batches(spark, invoices_dir, batch_id)
-        new = good if seen is None else good.join(seen.select("pagamento_id"), "pagamento_id", "left_anti")
-        new = new.persist()
-        overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), invoices_dir, ["batch_id"])
-        pairs = new.select("mes", "customer_id").distinct()
-        seen_pairs = _earlier_batches(spark, pairs_dir, batch_id)
-        if seen_pairs is not None:
-            pairs = pairs.join(seen_pairs.select("mes", "customer_id"), ["mes", "customer_id"], "left_anti")
-        new_pairs = pairs.persist()
-        overwrite_partitions(new_pairs.withColumn("batch_id", F.lit(batch_id)), pairs_dir, ["batch_id"])
+        new = _unseen(good, invoices_dir, ["pagamento_id"], batch_id).persist()
+        _store(new, invoices_dir, batch_id)
+        new_pairs = _unseen(new.select("mes", "customer_id").distinct(), pairs_dir, ["mes", "customer_id"], batch_id).persist()
+        _store(new_pairs, pairs_dir, batch_id)
         per_month = new.groupBy("mes").agg(
             F.count(F.lit(1)).alias("faturas"),
             F.sum(F.col("valor_fatura").cast("decimal(38,6)")).alias("valor_faturado"),
@@ -121,9 +137,7 @@ def start_usage_append(spark: SparkSession, source_dir: str, out_dir: str, check
     def process(batch: DataFrame, batch_id: int) -> None:
         good, bad = conform_usage(batch)
         overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_dir, ["batch_id"])
-        seen = _earlier_batches(spark, usage_dir, batch_id)
-        new = good if seen is None else good.join(seen.select("uso_mensal_id"), "uso_mensal_id", "left_anti")
-        overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), usage_dir, ["batch_id"])
+        _store(_unseen(good, usage_dir, ["uso_mensal_id"], batch_id), usage_dir, batch_id)
 
     return _start(raw_stream(spark, source_dir, "fato_uso_mensal", files_per_batch), checkpoint_dir, process,
                   available_now=available_now)
@@ -136,11 +150,9 @@ def start_tickets_daily(spark: SparkSession, source_dir: str, out_dir: str, chec
     report_dir = os.path.join(out_dir, "report")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        good = conform_tickets(batch)
-        seen = _earlier_batches(spark, tickets_dir, batch_id)
-        new = good if seen is None else good.join(seen.select("ticket_id"), "ticket_id", "left_anti")
-        new = new.persist()
-        overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), tickets_dir, ["batch_id"])
+        good = conform_tickets(batch).withColumn("mes", month_label("data_abertura"))
+        new = _unseen(good, tickets_dir, ["ticket_id"], batch_id).persist()
+        _store(new, tickets_dir, batch_id)
         sums = new.groupBy("data_abertura", category_or_unknown("categoria").alias("categoria")).agg(
             F.count(F.lit(1)).alias("abertos"),
             F.count_if(F.col("data_fechamento").isNotNull()).alias("fechados"),
@@ -158,8 +170,46 @@ def start_tickets_daily(spark: SparkSession, source_dir: str, out_dir: str, chec
                   available_now=available_now)
 
 
+def start_watch_list(spark: SparkSession, sources: Mapping[str, str], out_dir: str, checkpoint_dir: str, least: int = 2,
+                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the list of customers with several warning signals in a month.
+
+    ``sources`` names the folder where each of the three fact tables lands. Under
+    ``out_dir``, ``warnings`` holds the facts that warn, one per id, ``sums`` their
+    number per customer and month, ``quarantine`` the rows with an unreadable month
+    and ``report`` the list, of which each batch rewrites the months it touches.
+    """
+    seen_dir, sums_dir = os.path.join(out_dir, "warnings"), os.path.join(out_dir, "sums")
+    quarantine_dir, report_dir = os.path.join(out_dir, "quarantine"), os.path.join(out_dir, "report")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        unreadable = batch.where("mes is null").drop("mes").withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(unreadable, quarantine_dir, ["batch_id"])
+        rows = batch.where("mes is not null").drop("linha").dropDuplicates(["sinal", "id"])
+        new = _unseen(rows, seen_dir, ["sinal", "id"], batch_id).persist()
+        _store(new, seen_dir, batch_id)
+        counts = count_warnings(new)
+        _store(counts, sums_dir, batch_id)
+        touched = _months(new)
+        new.unpersist()
+        if touched:
+            so_far = spark.read.parquet(sums_dir).where((F.col("batch_id") <= batch_id) & F.col("mes").isin(touched))
+            overwrite_partitions(watch_list(so_far, least), report_dir, ["mes"])
+
+    facts = [raw_stream(spark, sources[t], t, files_per_batch) for t in ("fato_pagamentos", "fato_uso_mensal", "fato_tickets")]
+    return _start(warning_rows(*facts), checkpoint_dir, process, available_now=available_now)
+
+
+def read_watch_list(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The watch list as last written; empty while no customer is on it."""
+    listed = read_if_written(spark, os.path.join(out_dir, "report"))
+    nobody = spark.createDataFrame([], WATCH_LIST)
+    return nobody if listed is None else listed.select(*nobody.columns)
+
+
 def read_usage_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "usage")).drop("batch_id")
+    columns = conform_usage(spark.createDataFrame([], RAW_SCHEMAS["fato_uso_mensal"]))[0].columns
+    return spark.read.parquet(os.path.join(out_dir, "usage")).select(*columns)
 
 
 def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
