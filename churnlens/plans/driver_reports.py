@@ -6,12 +6,15 @@ labelled and dated as in the contract base, and from the conformed facts.
 
 from __future__ import annotations
 
+import datetime as dt
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import drivers as d
 from churnlens.operators import model as model_ops
+from churnlens.operators.contracts import last_observed_date, parse_contract_dates
+from churnlens.operators.forecast import FORECAST_FEATURES, HORIZON_DAYS, customers_at_cuts, cut_dates, forecast, forecast_inputs
 from churnlens.plans import sql_text as q
 from churnlens.plans.conformed import (
     contracts_current,
@@ -22,6 +25,7 @@ from churnlens.plans.conformed import (
 )
 from churnlens.session import shared_path
 from churnlens.sources.sinks import publish_next, write_table
+from churnlens.sources.tables import Tables
 
 
 def base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,6 +293,32 @@ def churn_risk_model(spark: SparkSession, data_dir: str, seed: int = 42, model_d
     return publish_next(scored, shared_path(spark, "churn_risk_scores"))
 
 
+def churn_forecast_90d(
+    spark: SparkSession, data_dir: str, cut: dt.date | None = None, model_dir: str | None = None, forecasts_dir: str | None = None
+) -> DataFrame:
+    """The probability that each contract live at ``cut`` is cancelled within 90 days, from what was known before.
+
+    The default cut lies 90 days before the last start or cancellation, so the
+    outcome is known. The model is saved under ``model_dir`` with its features and
+    cut date. Forecasts are published in versions under ``forecasts_dir``; both
+    have defaults under the shared folder of the session. The inputs are written
+    once, since fitting reads them many times.
+    """
+    contracts = contracts_current(spark, data_dir)
+    if cut is None:
+        last = last_observed_date(parse_contract_dates(Tables(spark, data_dir).contracts), today=dt.date.today()).first()["as_of"]
+        cut = last - dt.timedelta(days=HORIZON_DAYS)
+    cuts = cut_dates(cut)
+    facts = [load(spark, data_dir) for load in (payments_conform_load, usage_conform_load, tickets_conform_load)]
+    inputs = forecast_inputs(contracts, plan_catalog_clean(spark, data_dir), customers_at_cuts(contracts, *facts, cuts), cuts)
+    inputs_dir = shared_path(spark, "churn_forecast_inputs", uuid4().hex)
+    write_table(inputs, inputs_dir)
+    model, forecasts = forecast(spark.read.schema(inputs.schema).parquet(inputs_dir), cut)
+    if model is not None:
+        model_ops.save_model(model, model_dir or shared_path(spark, "models", "churn_forecast"), FORECAST_FEATURES, corte=str(cut))
+    return publish_next(forecasts, forecasts_dir or shared_path(spark, "churn_forecasts"))
+
+
 def usage_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Customers clustered by usage, with the churn of each segment's contracts."""
     return model_ops.usage_segments(usage_conform_load(spark, data_dir), base(spark, data_dir), k)
