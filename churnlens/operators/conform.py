@@ -18,21 +18,28 @@ CONGESTION_LEVELS = ("baixa", "media", "alta")
 NOT_REPORTED = "nao informado"
 
 
-def _split_by_month(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows with a readable month, each once; raw rows whose month is unreadable).
+def _once(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows that share ``key`` are copies.
 
-    Rows that share an id are copies, so distinct rows are distinct ids, and a hash
-    aggregate finds them without sorting.
+    Texts are grouped on and other columns taken from any copy. So a hash aggregate
+    suffices, and of the latter Spark reads only those that a report uses.
     """
+    texts = [c for c, kind in rows.dtypes if kind == "string"]
+    others = [F.first(c).alias(c) for c in rows.columns if c != key and c not in texts]
+    return rows.groupBy(key, *texts).agg(*others)
+
+
+def _split_by_month(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(rows with a readable month, each once; raw rows whose month is unreadable)."""
     with_month = df.withColumn("mes", parse_billing_month("ano_mes"))
-    good = with_month.where(F.col("mes").isNotNull()).drop("ano_mes").distinct()
+    good = _once(with_month.where(F.col("mes").isNotNull()).drop("ano_mes"), key)
     bad = with_month.where(F.col("mes").isNull()).drop("mes")
     return good, bad
 
 
 def conform_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Invoices: one row per pagamento_id with a normalised month, and the quarantine."""
-    good, bad = _split_by_month(raw)
+    good, bad = _split_by_month(raw, "pagamento_id")
     return (
         good.select("pagamento_id", "customer_id", "mes", "valor_fatura", "valor_pago", "dias_atraso", "foi_pago"),
         bad,
@@ -47,7 +54,7 @@ def congestion_level(c) -> F.Column:
 
 def conform_usage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Usage rows: one per uso_mensal_id with a normalised month and congestion level."""
-    good, bad = _split_by_month(raw)
+    good, bad = _split_by_month(raw, "uso_mensal_id")
     return (
         good.select(
             "uso_mensal_id",
@@ -72,7 +79,7 @@ def conform_tickets(raw: DataFrame) -> DataFrame:
     """Tickets: one per ticket_id, normalised labels, SLA flag and days to close."""
     opened, closed = F.col("data_abertura"), F.col("data_fechamento")
     days = F.datediff(closed, opened)
-    return raw.distinct().select(
+    return _once(raw, "ticket_id").select(
         "ticket_id",
         "customer_id",
         "data_abertura",
