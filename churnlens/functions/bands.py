@@ -66,8 +66,9 @@ def band_ordinal(days: Column | str, bands=TENURE_BANDS) -> Column:
 
 
 def band_label_of(ordinal: Column | str, bands=TENURE_BANDS) -> Column:
-    """Label for a band ordinal."""
-    return F.element_at(F.array(*[F.lit(b.label) for b in bands]), col_of(ordinal) + 1)
+    """Label for a band ordinal; null for null, for which ``element_at`` alone may take any element."""
+    at = col_of(ordinal)
+    return F.when(at.isNotNull(), F.element_at(F.array(*[F.lit(b.label) for b in bands]), at + 1))
 
 
 def tenure_band(days: Column | str, bands=TENURE_BANDS) -> Column:

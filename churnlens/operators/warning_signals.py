@@ -59,10 +59,10 @@ def watch_list(counts: DataFrame, least: int = 2) -> DataFrame:
     return total.withColumn("sinais", shown).where(F.col("sinais") >= least)
 
 
-def _spells(contracts: DataFrame) -> DataFrame:
-    """Each contract's first and last month in the opening base, and whether it was cancelled in the last."""
+def contract_spells(contracts: DataFrame, *also: str) -> DataFrame:
+    """Each contract's first month in the opening base, and its last, in which it was cancelled (null if live)."""
     first, last = month_start_on_or_after("data_inicio"), month_start("data_cancelamento")
-    spells = contracts.select("customer_id", first.alias("de"), last.alias("ate"))
+    spells = contracts.select("customer_id", *also, first.alias("de"), last.alias("ate"))
     return spells.where("de is not null and (ate is null or de <= ate)")
 
 
@@ -78,6 +78,13 @@ def _base_by_customer(spells: DataFrame) -> DataFrame:
     )
 
 
+def recent_signals(warnings: DataFrame) -> DataFrame:
+    """In how many of the three months before ``mes`` a customer showed each signal, where any was shown."""
+    shown = warnings.select("customer_id", "sinal", month_from_label("mes").alias("visto")).distinct()
+    after = shown.select("customer_id", "sinal", F.explode(F.array(*[F.add_months("visto", i + 1) for i in range(MONTHS_BEFORE)])).alias("mes"))
+    return after.groupBy("customer_id", "mes").agg(*[F.count_if(F.col("sinal") == s).alias(s) for s in SIGNALS])
+
+
 def churn_by_warning_months(contracts: DataFrame, warnings: DataFrame, first_month: Column, last_month: Column) -> DataFrame:
     """Churn by how many of the three months before showed a signal, from ``first_month`` to ``last_month``.
 
@@ -86,18 +93,14 @@ def churn_by_warning_months(contracts: DataFrame, warnings: DataFrame, first_mon
     warning, at most one row a month however many contracts it holds. Months
     without any recent warning are what remains of the totals.
     """
-    spells = _spells(contracts)
+    spells = contract_spells(contracts)
     inside = F.floor(F.months_between(F.least(F.coalesce("ate", last_month), last_month), F.greatest("de", first_month))) + 1
     totals = spells.agg(
         F.coalesce(F.sum(F.greatest(inside, F.lit(0))), F.lit(0)).alias("todos"),
         F.count_if(F.col("ate").between(first_month, last_month)).alias("todos_perdidos"),
     )
 
-    shown = warnings.select("customer_id", "sinal", month_from_label("mes").alias("visto")).distinct()
-    after = shown.select("customer_id", "sinal", F.explode(F.array(*[F.add_months("visto", i + 1) for i in range(MONTHS_BEFORE)])).alias("mes"))
-    recent = after.groupBy("customer_id", "mes").agg(*[F.count_if(F.col("sinal") == s).alias(s) for s in SIGNALS])
-
-    timeline = _base_by_customer(spells).join(recent, ["customer_id", "mes"], "full")
+    timeline = _base_by_customer(spells).join(recent_signals(warnings), ["customer_id", "mes"], "full")
     so_far = Window.partitionBy("customer_id").orderBy("mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     based = timeline.withColumn("base", F.sum(F.coalesce("entram", F.lit(0))).over(so_far))
     at_risk = based.where((F.col("base") > 0) & F.col("mes").between(first_month, last_month))

@@ -15,9 +15,11 @@ from churnlens.operators import drivers as d
 from churnlens.operators import model as model_ops
 from churnlens.operators.contracts import last_observed_date, parse_contract_dates
 from churnlens.operators.forecast import FORECAST_FEATURES, HORIZON_DAYS, customers_at_cuts, cut_dates, forecast, forecast_inputs
+from churnlens.operators.matched import exposed_contracts, matched_odds
 from churnlens.plans import sql_text as q
 from churnlens.plans.conformed import (
     contracts_current,
+    customers_conform_load,
     payments_conform_load,
     plan_catalog_clean,
     tickets_conform_load,
@@ -92,6 +94,25 @@ def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.rank_drivers(_features_with_flags(spark, data_dir), plan_catalog_clean(spark, data_dir))
 
 
+def retention_priority_list(spark: SparkSession, data_dir: str, list_dir: str | None = None) -> DataFrame:
+    """Every active contract in order of monthly revenue at risk.
+
+    The features are written once, since profiles and contracts both read them. The
+    list is published in versions under ``list_dir``, by default under the
+    shared folder of the session.
+    """
+    features_dir = shared_path(spark, "retention_features", uuid4().hex)
+    write_table(_features_with_flags(spark, data_dir), features_dir)
+    ranked = d.revenue_at_risk(spark.read.parquet(features_dir), plan_catalog_clean(spark, data_dir))
+    return publish_next(ranked, list_dir or shared_path(spark, "retention_priority"))
+
+
+def driver_odds_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of churn for each driver among contracts alike in plan, tenure and state."""
+    loads = (customers_conform_load, payments_conform_load, tickets_conform_load, usage_conform_load)
+    return matched_odds(exposed_contracts(base(spark, data_dir), *[load(spark, data_dir) for load in loads]))
+
+
 def contract_ticket_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract and ticket opened in its 90-day look-back window, with the label."""
     return d.ticket_window_pairs(base(spark, data_dir), tickets_conform_load(spark, data_dir))
@@ -274,6 +295,80 @@ LEFT JOIN us ON us.contrato_id = b.contrato_id LEFT JOIN pr ON pr.plano_id = b.p
 """
 
 
+def _cust():
+    from churnlens.plans.conformed import CUSTOMERS_CONFORM_SQL
+
+    return f"cust AS ({CUSTOMERS_CONFORM_SQL})"
+
+
+_EXPOSED = """
+  SELECT 'rede' AS driver, contrato_id FROM bm JOIN use u ON u.customer_id = bm.customer_id AND u.mes = bm.mes AND u.congestao_rede = 'alta'
+  UNION SELECT 'cobranca', contrato_id FROM bm JOIN pay p ON p.customer_id = bm.customer_id AND p.mes = bm.mes
+    AND (p.dias_atraso > 0 OR p.foi_pago = false)
+  UNION SELECT 'atendimento', contrato_id FROM base b JOIN tk t ON t.customer_id = b.customer_id
+    AND t.data_abertura BETWEEN CAST(b.ref - INTERVAL 90 DAY AS DATE) AND b.ref"""
+
+MATCHED_ODDS_SQL = _with(
+    _pay(),
+    _use(),
+    _tk(),
+    _cust(),
+    f"exposed AS ({_EXPOSED})",
+    """likeness AS (
+  SELECT b.contrato_id, b.plano_id, b.status_churn = 'cancelou' AS churned,
+    CASE WHEN b.ref - b.s BETWEEN 0 AND 30 THEN 0 WHEN b.ref - b.s BETWEEN 31 AND 90 THEN 1
+         WHEN b.ref - b.s BETWEEN 91 AND 180 THEN 2 WHEN b.ref - b.s > 180 THEN 3 END AS band,
+    (SELECT CASE WHEN count(DISTINCT uf) = 1 AND count(uf) = count(*) THEN min(uf) END FROM cust WHERE cust.customer_id = b.customer_id) AS uf
+  FROM base b)""",
+    """x AS (
+  SELECT g.driver, l.*, e.contrato_id IS NOT NULL AS exposed
+  FROM (VALUES ('rede'), ('atendimento'), ('cobranca')) g(driver) LEFT JOIN likeness l ON true
+  LEFT JOIN exposed e ON e.driver = g.driver AND e.contrato_id IS NOT DISTINCT FROM l.contrato_id)""",
+    """t AS (
+  SELECT driver, count(contrato_id) AS n, CAST(count(*) FILTER (WHERE exposed AND churned) AS DOUBLE) AS a,
+    CAST(count(*) FILTER (WHERE exposed AND NOT churned) AS DOUBLE) AS b,
+    CAST(count(*) FILTER (WHERE NOT exposed AND churned) AS DOUBLE) AS c,
+    CAST(count(*) FILTER (WHERE NOT exposed AND NOT churned) AS DOUBLE) AS d
+  FROM x GROUP BY driver, plano_id, band, uf)""",
+    """m AS (
+  SELECT driver, COALESCE(sum(n) FILTER (WHERE a * d + b * c > 0), 0) AS comparable,
+    sum(a) * sum(d) / NULLIF(sum(b) * sum(c), 0) AS crude, sum(a * d / n) AS r, sum(b * c / n) AS s,
+    sum((a + d) / n * a * d / n) AS pr, sum((a + d) / n * b * c / n + (b + c) / n * a * d / n) AS psqr, sum((b + c) / n * b * c / n) AS qs
+  FROM t GROUP BY driver)""",
+    """v AS (SELECT *, CASE WHEN r > 0 AND s > 0 THEN 1.96 * sqrt(pr / (2 * r * r) + psqr / (2 * r * s) + qs / (2 * s * s)) END AS width FROM m)""",
+) + """
+SELECT driver, CAST(comparable AS BIGINT) AS comparaveis, crude AS razao_bruta, r / NULLIF(s, 0) AS razao_ajustada,
+  CASE WHEN r > 0 AND s > 0 THEN r / s * exp(-width) END AS ic_inferior, CASE WHEN r > 0 AND s > 0 THEN r / s * exp(width) END AS ic_superior
+FROM v
+"""
+
+
+RETENTION_SQL = _with(
+    _pay(),
+    _use(),
+    _tk(),
+    f"exposed AS ({_EXPOSED})",
+    f"""catalogue AS (SELECT plano_id,
+  TRY_CAST(replace(replace({q.strip('preco_mensal')}, '.', ''), ',', '.') AS DOUBLE) AS price FROM dim_planos)""",
+    """x AS (
+  SELECT b.contrato_id, b.customer_id, b.status_churn, price AS preco_plano,
+    EXISTS (FROM exposed e WHERE e.driver = 'rede' AND e.contrato_id = b.contrato_id) AS rede,
+    EXISTS (FROM exposed e WHERE e.driver = 'atendimento' AND e.contrato_id = b.contrato_id) AS atendimento,
+    EXISTS (FROM exposed e WHERE e.driver = 'cobranca' AND e.contrato_id = b.contrato_id) AS cobranca,
+    COALESCE(price > (SELECT median(price) FROM catalogue), false) AS preco
+  FROM base b LEFT JOIN catalogue USING (plano_id))""",
+    """rated AS (
+  SELECT *, CAST(count(*) FILTER (WHERE status_churn = 'cancelou') OVER alike AS DOUBLE) / count(*) OVER alike AS taxa_perfil
+  FROM x WINDOW alike AS (PARTITION BY rede, atendimento, cobranca, preco))""",
+    """priced AS (
+  SELECT contrato_id, customer_id, rede, atendimento, cobranca, preco, preco_plano, taxa_perfil,
+    round_even(preco_plano * taxa_perfil * 10000, 0) / 10000 + 0.0 AS receita_em_risco
+  FROM rated WHERE status_churn = 'ativo')""",
+) + """
+SELECT *, CAST(dense_rank() OVER (ORDER BY receita_em_risco DESC NULLS LAST) AS INT) AS posicao FROM priced
+"""
+
+
 def churn_risk_model(spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None, scores_dir: str | None = None) -> DataFrame:
     """Train a churn classifier on 80% of labelled contracts and score every contract.
 

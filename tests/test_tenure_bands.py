@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from churnlens.functions.bands import TENURE_LABELS, bands_between
+from churnlens.functions.bands import TENURE_LABELS, bands_between, tenure_band
 from churnlens.operators.tenure import tenure_flow
 from churnlens.plans import flow_reports
 
@@ -41,3 +41,9 @@ def test_ages_outside_all_edges_fall_nowhere_but_the_start_month_counts(spark):
 def test_bad_bands_are_refused(edges, labels):
     with pytest.raises(ValueError):
         bands_between(edges, tuple(labels))
+
+
+def test_no_band_without_an_age(spark):
+    ages = spark.createDataFrame([(None,), (-5,), (0,), (400,)], "dias int")
+    found = [r.faixa for r in ages.select(tenure_band("dias").alias("faixa")).collect()]
+    assert found == [None, None, "0-30 dias", "180+ dias"]
