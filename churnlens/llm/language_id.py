@@ -9,7 +9,6 @@ vocabulary, which gives every possible text a likelihood.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,14 +22,13 @@ from churnlens.llm.store import bound_batches, fold_of, read_table
 from churnlens.llm.word_hashes import BYTE_VALUES, LOWER, Block, blocks, mixed, return_memory
 from churnlens.llm.words import words
 
-FIT_TEXTS = 20_000  # labelled texts that the probabilities are learned from, about
+FIT_TEXTS = 5_000  # labelled texts of each language that its probabilities are learned from, about
 FIT_WORDS = 30_000  # most frequent words of each language among them
 LONGEST_PIECE = 12  # bytes
 LONGEST_WORD = 24  # bytes; a longer word is scored in parts of this length
 LEAST_PROBABILITY = 1e-10  # keeps the product over a part of a word above zero
 KNOWN_WORDS = 300_000  # scored words a task keeps
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def vocabulary(model: bytes) -> list[bytes]:
@@ -198,7 +196,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
             total = scorer.texts(texts)
             best = total.argmax(axis=1) if len(texts) else np.zeros(0, int)
             share = 1 / np.exp(total - total.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1)
-            letters = np.array([LETTER.search(t) is not None for t in texts], bool)
+            letters = np.array([any(map(str.isalpha, t)) for t in texts], bool)
             yield pd.DataFrame(
                 {"lang_pred": np.where(letters, np.array(model.languages, object)[best], UNKNOWN), "score": np.where(letters, share, 0.0)}
             )
@@ -209,10 +207,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
 
 
 def fitted_model(docs: DataFrame, folder: str | None = None) -> LanguageModel:
-    """A model learned from about ``FIT_TEXTS`` of the labelled rows of ``docs``, chosen by a hash of their id."""
+    """A model learned from the labelled rows of ``docs``: about ``FIT_TEXTS`` of each language, chosen by a hash of their id.
+
+    A language with fewer texts is learned from all of them, however large the table.
+    """
     known = docs.where("lang is not null and text is not null")
-    share = min(1.0, FIT_TEXTS / max(1, known.select("doc_id").count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = F.least(F.lit(1.0), FIT_TEXTS / F.count(F.lit(1)))
+    shares = known.groupBy("lang").agg((share * 1_000_000).cast("long").alias("share_"))  # one row per language
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share_")
+    sample = known.join(F.broadcast(shares), "lang").where(drawn)
     return fit_languages(sample, vocabulary(read_model(folder)))
 
 

@@ -76,6 +76,13 @@ def test_items_inside_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 0), (1, 1), (2, 2)}
 
 
+def test_items_shorter_than_a_shingle(spark):
+    docs = [(0, "before ONE  two\nthree after"), (1, "one two"), (2, "two one three"), (3, "one two three"), (3, "one two three"), (4, None)]
+    items = [(7, "one two three"), (8, "Three"), (9, " "), (9, None), (10, "one two four")]
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 7, 1.0), (0, 8, 1.0), (2, 8, 1.0), (3, 7, 1.0), (3, 8, 1.0)]
+
+
 def test_membership_bitmap_is_exact_after_the_join(spark):
     rows = spark.createDataFrame([(i if i else None, "x") for i in range(500)], "k long, v string")
     keys = spark.createDataFrame([(i,) for i in range(0, 500, 7)], "k long")

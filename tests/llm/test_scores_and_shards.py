@@ -44,6 +44,18 @@ def test_language_on_held_out_rows_and_odd_texts(spark, small):
     assert all(0 <= r.language.score <= 1 for r in odd)
 
 
+def test_a_rare_language_is_learned_whatever_the_size(spark, monkeypatch):
+    # Texts made up for the test: one in a thousand is not English.
+    monkeypatch.setattr(language_id, "FIT_TEXTS", 20)
+    rows = [(i, "the house and the garden of the old man", "en") for i in range(3000)]
+    rows += [(3000 + i, "talo ja vanhan miehen puutarha", "fi") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fitted_model(docs)
+    assert model.languages == ["en", "fi"]
+    asked = spark.createDataFrame([("vanhan puutarha",), ("the old garden",), ("² ½ 12",), ("",), (None,)], "text string")
+    assert [r.language.lang_pred for r in language_id.predict_languages(asked, model).collect()] == ["fi", "en", "und", "und", "und"]
+
+
 def test_language_model_beats_its_baseline(spark, small):
     found = language_model.language_model_scores(spark, small).toPandas()
     held_out = found[found.held_out]
