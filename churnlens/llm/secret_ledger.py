@@ -3,12 +3,15 @@
 Every version of a text is a blob named by its SHA-256. The ledger records which
 rules, in which version, have seen a blob and what they found. A scan reads the
 text of one copy of each blob, applies only the rule versions that the ledger
-lacks, and joins the findings back to every path that holds the blob.
+lacks, and joins the findings back to every path that holds the blob. A stored
+ledger serves later runs, which then scan only what is new.
 """
 
 from __future__ import annotations
 
+import os
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +22,11 @@ from pyspark.sql import functions as F
 from churnlens.llm.membership import possible_rows, remove_keys
 from churnlens.llm.store import bound_batches, read_table, written
 from churnlens.llm.word_hashes import small_batches
+from churnlens.session import shared_path
+from churnlens.sources.sinks import read_if_written
 
+FINDINGS = "array<struct<start:int, end:int, rank:int, kind:string, rule:string>>"
+LEDGER = f"blob binary, scanned array<string>, findings {FINDINGS}"
 BATCH_CHARS = 4_000_000  # characters of text scanned before their findings are handed on
 
 
@@ -88,7 +95,7 @@ def scan_unseen(
         unseen = written(unseen.select("blob", "first", "rules"), "secret-unseen")
         todo = possible_rows(texts, "at", unseen, "first").join(unseen, "blob").where(F.col("at").eqNullSafe(F.col("first")))
 
-    @F.pandas_udf("array<struct<start:int, end:int, rank:int, kind:string, rule:string>>")
+    @F.pandas_udf(FINDINGS)
     def scan(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         matchers = {r.key: (rank, r, _matcher(r)) for rank, r in enumerate(rules)}
         for b in small_batches((pd.DataFrame({"text": t, "rules": r}) for t, r in batches), BATCH_CHARS):
@@ -108,6 +115,20 @@ def scan_unseen(
     return todo.select("blob", F.col("rules").alias("scanned"), scan("body", "rules").alias("findings"))
 
 
+def updated_ledger(
+    versions: DataFrame, ledger_dir: str, path: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Scan what the ledger stored in ``ledger_dir`` lacks, add it, and return the whole ledger.
+
+    Each run adds a folder of its own and changes no other, so runs may overlap, and
+    a stopped run leaves a ledger that is right, if shorter.
+    """
+    spark = versions.sparkSession
+    known = read_if_written(spark, ledger_dir, LEDGER)
+    scan_unseen(versions, path, text, rules, known).write.parquet(os.path.join(ledger_dir, f"run={uuid.uuid4().hex}"))
+    return spark.read.schema(LEDGER).parquet(ledger_dir).drop("run")
+
+
 def findings_by_path(
     versions: DataFrame, ledger: DataFrame, path: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES
 ) -> DataFrame:
@@ -120,7 +141,7 @@ def findings_by_path(
         .groupBy("blob")
         .agg(F.sort_array(F.collect_set("f")).alias("findings"))
     )
-    none = F.array().cast("array<struct<start:int, end:int, rank:int, kind:string, rule:string>>")
+    none = F.array().cast(FINDINGS)
     return (
         versions.select(path, blob_of(text).alias("blob"))
         .join(found, "blob", "left")
@@ -134,10 +155,14 @@ def _listed(findings: Column) -> Column:
     )
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts per base kind, their digest, and all spans."""
+def secret_spans(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets of every document: counts per base kind, their digest, and all spans.
+
+    The ledger is kept in ``ledger_dir``, by default under the shared folder of the
+    session, and a later run scans only texts and rule versions that it lacks.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = findings_by_path(docs, written(scan_unseen(docs), "secret-ledger"))
+    found = findings_by_path(docs, updated_ledger(docs, ledger_dir or shared_path(spark, "llm", "secret-ledger")))
     base = F.filter("findings", lambda f: f.kind.isin(*BASE_KINDS))
     count = lambda kind: F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long")
     return found.select(

@@ -1,6 +1,6 @@
 from dataclasses import replace
 
-from churnlens.llm.secret_ledger import RULES, findings_by_path, mask_secrets, scan_unseen
+from churnlens.llm.secret_ledger import RULES, findings_by_path, mask_secrets, scan_unseen, secret_spans
 
 # All credentials below are made up for the test.
 KEY = "AKIA" + "Q" * 16
@@ -70,3 +70,15 @@ def test_empty_table_and_repeated_rows(spark):
     twice = _docs(spark).union(_docs(spark))
     assert scan_unseen(twice).select("blob").distinct().count() == 6
     assert findings_by_path(twice, scan_unseen(twice)).count() == 2 * len(TEXTS)
+
+
+def test_a_later_run_scans_only_new_texts(spark, scratch):
+    ledger, first, second = (f"{scratch}/{name}" for name in ("ledger", "first", "second"))
+    _docs(spark).write.parquet(f"{first}/documents.parquet")
+    _docs(spark, [*TEXTS, "passwd=longenough"]).write.parquet(f"{second}/documents.parquet")
+    rows = lambda folder: sorted(map(tuple, secret_spans(spark, folder, ledger).collect()))
+    scanned = lambda: sorted(r["count"] for r in spark.read.parquet(ledger).groupBy("run").count().collect())
+    found = rows(first)
+    assert scanned() == [6]
+    assert rows(first) == found and scanned() == [6]
+    assert rows(second)[: len(TEXTS)] == found and scanned() == [1, 6]
