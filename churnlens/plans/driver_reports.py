@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import drivers as d
 from churnlens.operators import model as model_ops
+from churnlens.operators import sequences
 from churnlens.operators.contracts import last_observed_date, parse_contract_dates
 from churnlens.operators.forecast import FORECAST_FEATURES, HORIZON_DAYS, customers_at_cuts, cut_dates, forecast, forecast_inputs
 from churnlens.operators.matched import exposed_contracts, matched_odds
@@ -69,6 +70,12 @@ def pre_churn_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pre_churn_sequences(spark: SparkSession, data_dir: str, least: float = 0.01) -> DataFrame:
+    """Which events, in which order, come before a cancellation more often than they come to active customers."""
+    facts = [load(spark, data_dir) for load in (payments_conform_load, usage_conform_load, tickets_conform_load)]
+    return sequences.pre_churn_sequences(base(spark, data_dir), sequences.monthly_events(*facts), least)
+
+
 def _features_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.contract_features(
         base(spark, data_dir),
@@ -260,6 +267,37 @@ SELECT status_churn, CAST(k AS INT) AS meses_antes, CAST(count(*) AS BIGINT) AS
 FROM x GROUP BY 1, 2
 """
 
+SEQUENCES_SQL = _with(
+    _pay(),
+    _use(),
+    _tk(),
+    "month_use AS (SELECT customer_id, mes, sum(COALESCE(dados_consumidos_gb, 0)) AS gb FROM use GROUP BY 1, 2)",
+    """ev AS (
+  SELECT customer_id, mes, 'atraso' AS e FROM pay WHERE dias_atraso > 0
+  UNION SELECT customer_id, mes, 'nao_pago' FROM pay WHERE NOT foi_pago
+  UNION SELECT customer_id, mes, 'congestao' FROM use WHERE congestao_rede = 'alta'
+  UNION SELECT customer_id, strftime(data_abertura, '%Y-%m'), 'ticket ' || COALESCE(categoria, 'nao informado') FROM tk
+  UNION SELECT a.customer_id, a.mes, 'queda_uso' FROM month_use a JOIN month_use b ON a.customer_id = b.customer_id
+    AND CAST(a.mes || '-01' AS DATE) = CAST(b.mes || '-01' AS DATE) + INTERVAL 1 MONTH WHERE a.gb < b.gb / 2)""",
+    """seen AS (
+  SELECT bm.contrato_id, bm.customer_id, bm.status_churn, bm.k, ev.e
+  FROM bm JOIN ev ON ev.customer_id = bm.customer_id AND ev.mes = bm.mes)""",
+    """pat AS (
+  SELECT customer_id, status_churn, e AS padrao FROM seen
+  UNION SELECT a.customer_id, a.status_churn, a.e || ' > ' || b.e FROM seen a JOIN seen b ON a.contrato_id = b.contrato_id AND a.k > b.k
+  UNION SELECT a.customer_id, a.status_churn, a.e || ' > ' || b.e || ' > ' || c.e
+    FROM seen a JOIN seen b ON a.contrato_id = b.contrato_id AND a.k > b.k JOIN seen c ON b.contrato_id = c.contrato_id AND b.k > c.k)""",
+    """total AS (
+  SELECT count(DISTINCT customer_id) FILTER (WHERE status_churn = 'cancelou') AS c,
+         count(DISTINCT customer_id) FILTER (WHERE status_churn = 'ativo') AS a FROM base)""",
+    """found AS (
+  SELECT padrao, count(*) FILTER (WHERE status_churn = 'cancelou') AS cancelados, count(*) FILTER (WHERE status_churn = 'ativo') AS ativos
+  FROM pat GROUP BY 1)""",
+) + """
+SELECT padrao, cancelados, ativos, COALESCE(cancelados / NULLIF(c, 0), 0.0) AS taxa_cancelados, COALESCE(ativos / NULLIF(a, 0), 0.0) AS taxa_ativos
+FROM found, total WHERE taxa_cancelados >= 0.01 AND taxa_cancelados > taxa_ativos
+"""
+
 TICKET_PAIRS_SQL = _with(_tk()) + """
 SELECT b.contrato_id, t.ticket_id, b.status_churn, t.data_abertura, t.categoria
 FROM base b JOIN tk t ON t.customer_id = b.customer_id
