@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.bands import bands_between
+from churnlens.functions.dates import month_start
+from churnlens.operators.conform import NOT_REPORTED
 from churnlens.operators.contracts import parse_contract_dates
 from churnlens.operators.flow import monthly_flow, segment_flow
-from churnlens.operators.labels import state_flow
+from churnlens.operators.labels import attach_state, state_flow
+from churnlens.operators.rate_change import base_changes, explain_changes, sum_changes
 from churnlens.operators.tenure import tenure_flow
 from churnlens.plans import sql_text as q
 from churnlens.sources.sinks import write_table
@@ -65,6 +68,23 @@ def churn_by_tenure_bands(
     return tenure_flow(parsed_contracts(spark, data_dir), bands_between(edges, labels))
 
 
+def churn_change_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in churn, split into worse or better plans, states and tenure bands and shifts between them."""
+    contracts = parsed_contracts(spark, data_dir, ["customer_id", "plano_id"])
+    first_month = contracts.agg(month_start(F.min("data_inicio"))).scalar()
+    last_month = contracts.agg(month_start(F.max("data_cancelamento"))).scalar()
+    plan = F.coalesce(F.col("plano_id").cast("string"), F.lit(NOT_REPORTED))
+    plans = base_changes(contracts, ["plano_id"]).select(F.lit("plano").alias("dimensao"), plan.alias("segmento"), "mes", "entram", "perdidos")
+    # Summed per customer first, so a large account meets its customer row once a month.
+    states = sum_changes(attach_state(base_changes(contracts, ["customer_id"]), Tables(spark, data_dir).customers), ["uf"])
+    states = states.select(F.lit("uf").alias("dimensao"), F.col("uf").alias("segmento"), "mes", "entram", "perdidos")
+    bands = tenure_flow(contracts).select(
+        F.lit("tempo_de_casa").alias("dimensao"), F.col("faixa_tempo_de_casa").alias("segmento"), "mes",
+        F.col("base_ativos_inicio").alias("base"), F.col("cancelamentos").alias("perdidos"),
+    )
+    return explain_changes(plans.unionByName(states), bands, first_month, last_month)
+
+
 def report_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` months of the monthly flow report."""
     return churn_monthly(spark, data_dir).orderBy("mes").limit(n)
@@ -153,3 +173,38 @@ FROM agg ORDER BY mes, band
 """
 
 REPORT_HEAD_SQL = f"SELECT * FROM ({MONTHLY_FLOW_SQL}) ORDER BY mes LIMIT 5"
+
+RATE_CHANGE_SQL = f"""
+WITH {q.PARSED_CONTRACTS}, {q.CALENDAR},
+seg AS (
+  SELECT 'plano' AS dimensao, COALESCE(CAST(plano_id AS VARCHAR), 'nao informado') AS segmento, s, e FROM parsed
+  UNION ALL SELECT 'uf', COALESCE(c.uf, 'Não informado'), s, e
+  FROM parsed p LEFT JOIN (SELECT customer_id, {q.CUSTOMER_STATE} AS uf FROM dim_clientes) c ON p.customer_id = c.customer_id
+),
+fixo AS (
+  SELECT dimensao, segmento, m, count(*) FILTER (WHERE s <= m AND (e IS NULL OR e >= m)) AS b,
+         count(*) FILTER (WHERE s <= m AND e BETWEEN m AND l) AS c
+  FROM seg CROSS JOIN cal GROUP BY ALL
+),
+faixas AS (
+  SELECT strptime(mes || '-01', '%Y-%m-%d')::DATE AS m, faixa_tempo_de_casa AS segmento, base_ativos_inicio AS b, cancelamentos AS c
+  FROM ({TENURE_FLOW_SQL})
+),
+todos AS (
+  FROM fixo UNION ALL
+  SELECT 'tempo_de_casa', g.segmento, cal.m, COALESCE(f.b, 0), COALESCE(f.c, 0)
+  FROM (SELECT DISTINCT segmento FROM faixas) g CROSS JOIN cal LEFT JOIN faixas f ON f.segmento = g.segmento AND f.m = cal.m
+),
+soma AS (SELECT dimensao, m, sum(b) AS tb, sum(c) AS tc FROM todos GROUP BY ALL),
+par AS (
+  SELECT n.m, n.dimensao, n.segmento, a.b / sa.tb AS w0, n.b / sn.tb AS w1, sa.tc / sa.tb AS t0, sn.tc / sn.tb AS t1,
+    COALESCE(a.c / NULLIF(a.b, 0), n.c / NULLIF(n.b, 0), 0) AS r0, COALESCE(n.c / NULLIF(n.b, 0), a.c / NULLIF(a.b, 0), 0) AS r1
+  FROM todos n JOIN todos a ON a.dimensao = n.dimensao AND a.segmento = n.segmento AND a.m + INTERVAL 1 MONTH = n.m
+  JOIN soma sn ON sn.dimensao = n.dimensao AND sn.m = n.m JOIN soma sa ON sa.dimensao = a.dimensao AND sa.m = a.m
+  WHERE sn.tb > 0 AND sa.tb > 0
+)
+SELECT {q.month('m')} AS mes, dimensao, segmento,
+  round_even((w0 + w1) / 2 * (r1 - r0) * 1e8, 0) / 1e8 + 0.0 AS efeito_taxa,
+  round_even((w1 - w0) * (r0 + r1 - (t0 + t1)) / 2 * 1e8, 0) / 1e8 + 0.0 AS efeito_mistura
+FROM par
+"""
