@@ -1,164 +1,167 @@
 """Document quality by co-training on two views.
 
-One classifier sees only a text's content, the other only its metadata:
-language, source and stated length. In every round each labels the unlabelled
-documents it is surest of for the other to learn from. Afterwards both are
-calibrated on labelled rows that neither has seen, and a last logistic curve
-combines them into one score for every document.
+One classifier sees only a text's content, in measures that don't depend on its
+length; the other sees only page metadata: language, source and stated length.
+In every round each labels the documents it is surest of, among all without a
+label, for the other to learn from. Afterwards both are calibrated on labelled
+rows that neither has learned from, and a last logistic curve combines them into
+one score for every document.
+
+Texts are read once, to write both views of every document. All later steps,
+fitting included, are Spark jobs over those short rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.store import bound_batches, fold_of, labelled_sample, read_table
+from churnlens.llm.store import bound_batches, fold_of, read_table, written
 
-FIT_ROWS = 20_000  # labelled documents learned from, at most; and as many without a label
+VIEWS = ("content", "metadata")
 ROUNDS = 5
-TAUGHT = 0.04  # share of the unlabelled documents that a view labels for the other in a round
+TAUGHT = 0.04  # share of the unlabelled documents by which the labels that a view gives grow in a round
 SURE = 0.95  # probability that a taught label must have
-SOURCE_SLOTS = 64  # sources and languages share hashed slots, so their number is no limit
-LANG_SLOTS = 16
+METADATA_SLOTS = 128  # sources and languages share hashed slots, so their number is no limit
+WORD_BLOCK = 50  # words among which repetition is counted, so that long texts don't seem more repetitive
 
 
-def content_view(texts: pd.Series) -> np.ndarray:
-    """Shares of signs, digits, capitals, repeated words and repeated lines, word length and text length."""
+def content_measures(texts: pd.Series) -> np.ndarray:
+    """Shares of signs, digits, capitals, repeated words and repeated lines, and words per character."""
     rows = []
     for t in texts:
         words, lines, n = t.split(), t.split("\n"), len(t) + 1
-        capitals = sum(map(str.isupper, words))
+        k = len(words) + 1
         signs = sum(map(t.count, "#*$%&|<>{}!\\"))
         digits = sum(map(t.count, "0123456789"))
-        repeated = sum(a == b for a, b in zip(words, words[1:]))
-        k = len(words) + 1
+        doubled = sum(a == b for a, b in zip(words, words[1:]))
+        distinct = sum(len(set(words[i : i + WORD_BLOCK])) for i in range(0, len(words), WORD_BLOCK))
         rows.append(
-            (signs / n, digits / n, capitals / k, repeated / k, 1 - len(set(words)) / k, 1 - len(set(lines)) / len(lines), k / n)
+            (signs / n, digits / n, sum(map(str.isupper, words)) / k, doubled / k, (len(words) - distinct) / k, 1 - len(set(lines)) / len(lines), k / n)
         )
-    x = np.sqrt(np.maximum(np.array(rows, float).reshape(-1, 7), 0))
-    length = np.log1p(texts.str.len().to_numpy(float)).reshape(-1, 1)
-    return np.hstack([x, x**2, length, length**2 / 10, x[:, 4:5] * length])
+    x = np.array(rows, float).reshape(-1, 7)
+    return np.hstack([np.sqrt(x), x])
 
 
-def metadata_view(rows: pd.DataFrame) -> np.ndarray:
-    """Hashed language and source, and the stated length. A null is a value of its own."""
-    slots = np.zeros((len(rows), SOURCE_SLOTS + LANG_SLOTS))
-    for name, start, size in (("source", 0, SOURCE_SLOTS), ("lang", SOURCE_SLOTS, LANG_SLOTS)):
-        slots[np.arange(len(rows)), [start + crc32(repr(v).encode()) % size for v in rows[name]]] = 1
-    length = np.log1p(pd.to_numeric(rows.n_chars).fillna(0).clip(lower=0).to_numpy(float)).reshape(-1, 1)
-    return np.hstack([slots, length, length**2 / 10])
+def quality_views(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the vectors ``content`` and ``metadata`` of every row.
 
+    A null text counts as empty, and a null length as 0. A null language or
+    source is a value of its own.
+    """
+    bound_batches(docs)
+
+    @F.pandas_udf("array<double>")
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(list(content_measures(texts)), dtype=object)
+
+    length = F.log1p(F.greatest(F.coalesce("n_chars", F.lit(0)), F.lit(0)))
+    rows = docs.select(
+        "doc_id", array_to_vector(measured(F.coalesce("text", F.lit("")))).alias("content"),
+        "source", "lang", length.alias("length"), (length * length).alias("length_squared"),
+    )
+    named = FeatureHasher(inputCols=["source", "lang"], outputCol="named", numFeatures=METADATA_SLOTS).transform(rows)
+    joined = VectorAssembler(inputCols=["named", "length", "length_squared"], outputCol="metadata").transform(named)
+    return joined.select("doc_id", *VIEWS)
+
+
+def _fit(rows: DataFrame, features: str, ridge: float = 0.001) -> LogisticRegressionModel:
+    return LogisticRegression(
+        featuresCol=features, labelCol="label", weightCol="weight", regParam=ridge, maxIter=25, tol=1e-4,
+        rawPredictionCol="raw", probabilityCol="", predictionCol="",
+    ).fit(rows)
 
-@dataclass
-class Logistic:
-    """Logistic regression on standardised columns."""
 
-    centre: np.ndarray
-    spread: np.ndarray
-    weights: np.ndarray
+def _with_logit(rows: DataFrame, model: LogisticRegressionModel, into: str) -> DataFrame:
+    return model.transform(rows).withColumn(into, vector_to_array("raw")[1]).drop("raw")
 
-    def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(self.weights[0] + (x - self.centre) / self.spread @ self.weights[1:], -30, 30)
 
+def _probability(logit: str) -> F.Column:
+    return 1 / (1 + F.exp(-F.col(logit)))
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> Logistic:
-    centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
-    a = np.column_stack([np.ones(len(x)), (x - centre) / spread])
-    w = np.zeros(a.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        w += np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + ridge * np.eye(len(w)), a.T @ (y - p) - ridge * w)
-    return Logistic(centre, spread, w)
+
+def _taught(free: DataFrame, teacher: str, model: LogisticRegressionModel, share: float, good: float) -> DataFrame:
+    """The documents that ``teacher`` is surest of, up to about ``share`` of all, with their labels."""
+    told = _with_logit(free, model, "logit").withColumn("p", _probability("logit"))
+    low, high = told.approxQuantile("p", [share * (1 - good), 1 - share * good], 0.001) or (0.0, 1.0)
+    label = F.when(F.col("p") >= max(high, SURE), 1.0).when(F.col("p") <= min(low, 1 - SURE), 0.0)
+    return told.select(*VIEWS, label.alias("label")).where("label is not null")
 
 
 @dataclass
 class QualityModel:
-    views: tuple[Logistic, Logistic]
-    curves: tuple[Logistic, Logistic]
-    combined: Logistic
-
-    def scores(self, content: np.ndarray, metadata: np.ndarray) -> list[np.ndarray]:
-        """Calibrated probabilities of either view and of both together."""
-        own = [c.logit(v.logit(x)[:, None]) for v, c, x in zip(self.views, self.curves, (content, metadata))]
-        return [1 / (1 + np.exp(-z)) for z in (*own, self.combined.logit(np.column_stack(own)))]
-
-
-def co_train(known: tuple[np.ndarray, np.ndarray], y: np.ndarray, free: tuple[np.ndarray, np.ndarray]) -> QualityModel:
-    """Train both views on labelled rows ``known`` and on what they teach each other about ``free``."""
-    tests = np.arange(len(y)) % 4 == 0
-    taught = [np.full(len(free[0]), np.nan) for _ in known]
-    for _ in range(ROUNDS + 1):
-        views = []
-        for x, more, labels in zip(known, free, taught):
-            told = ~np.isnan(labels)
-            views.append(fit_logistic(np.vstack([x[~tests], more[told]]), np.concatenate([y[~tests], labels[told]])))
-        for k, view in enumerate(views):
-            p = 1 / (1 + np.exp(-view.logit(free[k])))
-            pupil = taught[1 - k]
-            for label, sure, share in ((1.0, p, y.mean()), (0.0, 1 - p, 1 - y.mean())):
-                fresh = np.flatnonzero(np.isnan(pupil) & (sure >= SURE))
-                pupil[fresh[np.argsort(-sure[fresh], kind="stable")][: int(TAUGHT * share * len(p))]] = label
-    outputs = [v.logit(x[tests])[:, None] for v, x in zip(views, known)]
-    curves = [fit_logistic(z, y[tests], 0.1) for z in outputs]
-    both = np.column_stack([c.logit(z) for c, z in zip(curves, outputs)])
-    return QualityModel(tuple(views), tuple(curves), fit_logistic(both, y[tests], 0.1))
-
-
-def _views(docs: DataFrame, label: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both views of a bounded sample, computed on the cluster."""
-    bound_batches(docs)
+    views: dict[str, LogisticRegressionModel]
+    curves: dict[str, LogisticRegressionModel]
+    combined: LogisticRegressionModel
 
-    def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"content": list(content_view(b.text)), "metadata": list(metadata_view(b)), "label": b.label})
 
-    named = F.col(label).cast("double") if label else F.lit(0.0)
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), "lang", "source", "n_chars", named.alias("label"))
-    found = rows.mapInPandas(view, "content array<double>, metadata array<double>, label double").toPandas()
-    stacked = [np.array(found[c].tolist(), float) for c in ("content", "metadata")]
-    return *stacked, found.label.to_numpy(float)
+def _calibrated(rows: DataFrame, views: dict[str, LogisticRegressionModel], curves: dict[str, LogisticRegressionModel]) -> DataFrame:
+    """Add the calibrated logit of each view, and both as the vector ``logits``."""
+    for name, model in views.items():
+        rows = _with_logit(rows, model, f"{name}_logit")
+        if name in curves:
+            single = rows.withColumn("logits", array_to_vector(F.array(f"{name}_logit")))
+            rows = _with_logit(single, curves[name], f"{name}_logit").drop("logits")
+    return rows.withColumn("logits", array_to_vector(F.array(*[f"{name}_logit" for name in views])))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = FIT_ROWS) -> QualityModel | None:
-    """Fit on at most about ``rows`` labelled documents and as many others; None without both labels."""
-    content, metadata, y = _views(labelled_sample(docs, labels, label, rows), label)
-    if len(np.unique(y[np.arange(len(y)) % 4 == 0])) < 2 or len(np.unique(y)) < 2:
-        return None
-    share = min(1.0, rows / max(1, docs.select("doc_id").count()))
-    free = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-    return co_train((content, metadata), (y > 0).astype(float), _views(free)[:2])
+def fit_quality(views: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = ROUNDS) -> QualityModel | None:
+    """Learn from every labelled document and from what the views teach each other about all others.
 
+    A document labelled more than once is good if any of its labels says so.
+    Taught labels together weigh no more than the given ones, whatever their
+    number. Returns None unless both labels occur among the rows to learn from
+    and among those to calibrate on.
+    """
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg((F.max(label) > 0).cast("double").alias("label"))
+    rows = written(views.join(known, "doc_id", "left").withColumn("weight", F.lit(1.0)), "quality-rows")
+    tests = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    given = rows.where("label is not null")
+    learned, held, free = given.where(~tests), given.where(tests), rows.where("label is null").select(*VIEWS)
+    sizes = given.groupBy(tests.alias("held"), "label").count().collect()  # four rows at most
+    if len(sizes) < 4:
+        return None
+    number = sum(r["count"] for r in sizes if not r["held"])
+    good = sum(r["count"] for r in sizes if not r["held"] and r["label"] == 1) / number
 
-def score_quality(docs: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
-    """``doc_id``, both views' scores, ``score`` and ``kept`` of every document.
+    models = {name: _fit(learned, name) for name in VIEWS}
+    for step in range(1, rounds + 1):
+        before = dict(models)
+        for pupil, teacher in (VIEWS, VIEWS[::-1]):
+            told = _taught(free, teacher, before[teacher], TAUGHT * step, good)
+            weight = min(1.0, number / max(1, told.count()))
+            models[pupil] = _fit(learned.select(*VIEWS, "label", "weight").unionByName(told.withColumn("weight", F.lit(weight))), pupil)
+    curves = {name: _fit(_calibrated(held, {name: models[name]}, {}), "logits") for name in VIEWS}
+    return QualityModel(models, curves, _fit(_calibrated(held, models, curves), "logits"))
 
-    Scores are probabilities of good quality from the whole text. A null text
-    counts as empty. Without a model nothing is known against any document: all
-    scores are 1.
-    """
-    bound_batches(docs)
 
-    @F.pandas_udf("content_score double, metadata_score double, score double")
-    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for text, lang, source, n_chars in batches:
-            if model is None:
-                found = [np.ones(len(text))] * 3
-            else:
-                found = model.scores(content_view(text), metadata_view(pd.DataFrame({"lang": lang, "source": source, "n_chars": n_chars})))
-            yield pd.DataFrame(dict(zip(("content_score", "metadata_score", "score"), found)))
+def score_quality(views: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
+    """``doc_id``, both views' scores, ``score`` and ``kept`` of every row of ``quality_views``.
 
-    scored = docs.select("doc_id", score(F.coalesce("text", F.lit("")), "lang", "source", "n_chars").alias("s"))
-    return scored.select("doc_id", "s.*").withColumn("kept", F.col("score") >= least)
+    Scores are probabilities of good quality. Without a model nothing is known
+    against any document: all scores are 1.
+    """
+    scores = [f"{name}_score" for name in VIEWS]
+    if model is None:
+        scored = views.select("doc_id", *[F.lit(1.0).alias(c) for c in (*scores, "score")])
+    else:
+        both = _with_logit(_calibrated(views, model.views, model.curves), model.combined, "logit")
+        scored = both.select("doc_id", *[_probability(f"{name}_logit").alias(f"{name}_score") for name in VIEWS], _probability("logit").alias("score"))
+    return scored.withColumn("kept", F.col("score") >= least)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
     labels = read_table(spark, data_dir, "labels").where(fold_of("doc_id", 5) != 0)
-    return score_quality(docs, fit_quality(docs, labels)).withColumn("held_out", fold_of("doc_id", 5) == 0)
+    views = written(quality_views(docs), "quality-views")
+    return score_quality(views, fit_quality(views, labels)).withColumn("held_out", fold_of("doc_id", 5) == 0)

@@ -87,7 +87,10 @@ def test_quality_views(spark, small):
     found = quality_cotraining.quality_scores(spark, small).join(_labelled(spark, small, "quality"), "doc_id").where("held_out").toPandas()
     assert (found.kept == (found.truth == 1)).mean() > 0.95
     odd = spark.createDataFrame(ODD, SCHEMA)
-    assert quality_cotraining.score_quality(odd, None).where("kept").count() == len(ODD)
+    views = quality_cotraining.quality_views(odd)
+    assert quality_cotraining.score_quality(views, None).where("kept").count() == len(ODD)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5)], "doc_id long, quality int")
+    assert quality_cotraining.fit_quality(views.limit(0), labels) is None
 
 
 def test_statistics_and_outliers(spark):
