@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_date_lenient
-from churnlens.functions.text import normalize_status
+from churnlens.functions.text import normalize_status, strip_ws
 
 RAW_CONTRACT_COLUMNS = (
     "contrato_id",
@@ -125,3 +125,40 @@ def _current(rows: DataFrame, since: DataFrame) -> DataFrame:
     return rows.join(since, "customer_id").select(
         *CUSTOMER_COLUMNS, "valido_de", F.lit(None).cast("date").alias("valido_ate"), F.lit(True).alias("atual"), "ambiguo"
     )
+
+
+def apply_customer_delivery(history: DataFrame | None, delivered: DataFrame, number: int) -> DataFrame:
+    """Numbered versions of each customer after delivery ``number``, which has one row per customer.
+
+    A customer delivered with another state or city closes its current version
+    and opens the next; any other takes over the delivered values. Case and outer
+    white space make no difference, and null is a place of its own. Closed versions
+    never change, and customers that are missing stay as they are. Applying a
+    delivery again changes nothing.
+    """
+    columns = ("customer_id", "versao", *CUSTOMER_COLUMNS[1:], "carga_inicio", "carga_fim", "atual")
+    kinds = {"versao": "int", "carga_inicio": "int", "carga_fim": "int", "atual": "boolean"}
+
+    def version(side: str, **known: Column) -> Column:
+        return F.struct(
+            *[F.col(f"{side}.{c}").alias(c) for c in CUSTOMER_COLUMNS],
+            *[known.get(k, F.col(f"antes.{k}")).cast(kinds[k]).alias(k) for k in kinds],
+        )
+
+    opened = {"carga_inicio": F.lit(number), "carga_fim": F.lit(None), "atual": F.lit(True)}
+    rows = delivered.select(*CUSTOMER_COLUMNS, F.lit(True).alias("chegou")).alias("agora")
+    if history is None:
+        return rows.withColumns({k: c.cast(kinds[k]) for k, c in {"versao": F.lit(1), **opened}.items()}).select(*columns)
+    current = history.where("atual").alias("antes")
+    pairs = current.join(rows, F.col("antes.customer_id").eqNullSafe(F.col("agora.customer_id")), "full")
+    stays = [F.lower(strip_ws(f"antes.{c}")).eqNullSafe(F.lower(strip_ws(f"agora.{c}"))) for c in CUSTOMER_TRACKED]
+    versions = (
+        F.when(F.col("agora.chegou").isNull(), F.array(version("antes")))
+        .when(F.col("antes.versao").isNull(), F.array(version("agora", versao=F.lit(1), **opened)))
+        .when(reduce(Column.__and__, stays), F.array(version("agora")))
+        .otherwise(F.array(
+            version("antes", carga_fim=F.lit(number), atual=F.lit(False)),
+            version("agora", versao=F.col("antes.versao") + 1, **opened),
+        ))
+    )
+    return history.where("not atual").unionByName(pairs.select(F.inline(versions))).select(*columns)

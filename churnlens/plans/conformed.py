@@ -17,9 +17,9 @@ from churnlens.operators.conform import (
     conform_tickets,
     conform_usage,
 )
-from churnlens.operators.merge import current_contracts, merge_customer_dimension, merge_raw_contracts, typed_current
+from churnlens.operators.merge import apply_customer_delivery, current_contracts, merge_customer_dimension, merge_raw_contracts, typed_current
 from churnlens.plans import sql_text as q
-from churnlens.sources.sinks import overwrite_partitions, publish_next, published, write_table
+from churnlens.sources.sinks import overwrite_partitions, publish, publish_next, published, published_version, write_table
 from churnlens.sources.tables import Tables
 
 
@@ -183,3 +183,16 @@ def store_customer_dimension(spark: SparkSession, data_dir: str, table_dir: str,
     """
     merged = merge_customer_dimension(published(spark, table_dir), Tables(spark, data_dir).customers, load_date)
     return publish_next(merged, table_dir)
+
+
+def store_customer_delivery(delivered: DataFrame, table_dir: str, number: int) -> DataFrame:
+    """Add delivery ``number`` to the customer history stored at ``table_dir`` and return it.
+
+    The table's version is the number of its last delivery. A delivery that is
+    already in it is skipped, and one that was stopped half-way is loaded again
+    from the version before, so no customer version is lost or repeated.
+    """
+    spark = delivered.sparkSession
+    if published_version(spark, table_dir) < number:
+        publish(apply_customer_delivery(published(spark, table_dir), delivered, number), table_dir, number)
+    return published(spark, table_dir)
