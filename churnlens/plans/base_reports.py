@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.bands import TENURE_BANDS, band_label_of, band_ordinal
@@ -235,13 +235,13 @@ def revenue_lost_to_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports on the labelled base ----------------------------------------------------------
 
 
-def base_rows_by(spark: SparkSession, data_dir: str, value: Column) -> DataFrame:
-    """``status_churn``, ``valor`` and ``linhas``: rows of the contract base by ``value``, partly summed.
+def base_rows_by(spark: SparkSession, data_dir: str, tenure: str) -> DataFrame:
+    """``status_churn``, ``valor`` and ``linhas``: rows of the contract base by the column ``tenure``, partly summed.
 
     Contracts are counted per customer before they meet the customer rows that
-    repeat them, so a large account joins as a few rows.
+    repeat them, so a large account joins as one row per label and tenure.
     """
-    labelled = labelled_contracts(_parsed(spark, data_dir)).withColumn("valor", value).where("status_churn is not null and valor is not null")
+    labelled = labelled_contracts(_parsed(spark, data_dir)).withColumn("valor", F.col(tenure)).where("status_churn is not null and valor is not null")
     alike = labelled.groupBy("customer_id", "status_churn", "valor").agg(F.count(F.lit(1)).alias("contratos"))
     repeats = Tables(spark, data_dir).customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("vezes"))
     rows = F.col("contratos") * F.coalesce("vezes", F.lit(1))
@@ -250,8 +250,9 @@ def base_rows_by(spark: SparkSession, data_dir: str, value: Column) -> DataFrame
 
 def early_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned rows per band of tenure at cancellation, with share and an early flag."""
-    churned = base_rows_by(spark, data_dir, band_ordinal("tempo_de_casa_dias")).where(F.col("status_churn") == CHURNED)
-    counts = churned.groupBy(F.col("valor").alias("faixa")).agg(F.sum("linhas").alias("contratos"))
+    # Only a negative tenure has no band.
+    churned = base_rows_by(spark, data_dir, "tempo_de_casa_dias").where((F.col("status_churn") == CHURNED) & (F.col("valor") >= 0))
+    counts = churned.groupBy(band_ordinal("valor").alias("faixa")).agg(F.sum("linhas").alias("contratos"))
     # At most four bands.
     total = F.sum("contratos").over(Window.partitionBy())
     return counts.select(
@@ -328,7 +329,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kaplan-Meier survival by tenure month, active contracts censored."""
-    base = base_rows_by(spark, data_dir, F.col("tempo_de_casa_meses")).where("valor >= 0")
+    base = base_rows_by(spark, data_dir, "tempo_de_casa_meses").where("valor >= 0")
     lost = F.when(F.col("status_churn") == CHURNED, F.col("linhas")).otherwise(0)
     per_month = base.groupBy(F.col("valor").alias("meses")).agg(F.sum("linhas").alias("saem"), F.sum(lost).alias("cancelamentos"))
     grid = per_month.agg(F.max("meses").alias("mx")).select(
