@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.functions.dates import month_label
+from churnlens.functions.dates import month_label, parse_billing_month
 from churnlens.operators.conform import category_or_unknown, conform_payments, conform_tickets, conform_usage
 from churnlens.operators.contracts import parse_contract_dates
 from churnlens.operators.flow import aggregate_flow_events, flow_report_from_events
@@ -58,18 +58,29 @@ def _months(rows: DataFrame) -> list[str]:
     return [r.mes for r in rows.select("mes").distinct().collect()]
 
 
-def _unseen(rows: DataFrame, path: str, key: list[str], batch_id: int) -> DataFrame:
-    """Rows whose ``key`` no batch before ``batch_id`` has stored at ``path``; reads only the months of ``rows``."""
+def _readable_months(facts: DataFrame) -> DataFrame:
+    """The readable months of raw facts."""
+    return facts.select(parse_billing_month("ano_mes").alias("mes")).where("mes is not null")
+
+
+def _unseen(rows: DataFrame, path: str, key: list[str], batch_id: int, arrived: DataFrame) -> DataFrame:
+    """Rows whose ``key`` no batch before ``batch_id`` has stored at ``path``.
+
+    Reads only the months in ``arrived``: those of ``rows``, where repeats need not be removed yet.
+    """
     stored = read_if_written(rows.sparkSession, path)
     if stored is None:
         return rows
-    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("mes").isin(_months(rows)))
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("mes").isin(_months(arrived)))
     return rows.join(earlier.select(*key), key, "left_anti")
 
 
 def _store(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Keep what a batch accepted, by month; a replayed batch replaces its own rows."""
-    overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, ["mes", "batch_id"])
+    """Keep what a batch accepted, by month; a replayed batch replaces its own rows.
+
+    Rows are dealt by month first. Otherwise every task would write a file for every month.
+    """
+    overwrite_partitions(rows.hint("rebalance", "mes").withColumn("batch_id", F.lit(batch_id)), path, ["mes", "batch_id"])
 
 
 def start_contract_flow(spark: SparkSession, source_dir: str, report_dir: str, checkpoint_dir: str,
@@ -101,9 +112,10 @@ def start_payments_billing(spark: SparkSession, source_dir: str, out_dir: str, c
     def process(batch: DataFrame, batch_id: int) -> None:
         good, bad = conform_payments(batch)
         overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_dir, ["batch_id"])
-        new = _unseen(good, invoices_dir, ["pagamento_id"], batch_id).persist()
+        new = _unseen(good, invoices_dir, ["pagamento_id"], batch_id, _readable_months(batch)).persist()
         _store(new, invoices_dir, batch_id)
-        new_pairs = _unseen(new.select("mes", "customer_id").distinct(), pairs_dir, ["mes", "customer_id"], batch_id).persist()
+        pairs = new.select("mes", "customer_id").distinct()
+        new_pairs = _unseen(pairs, pairs_dir, ["mes", "customer_id"], batch_id, new).persist()
         _store(new_pairs, pairs_dir, batch_id)
         per_month = new.groupBy("mes").agg(
             F.count(F.lit(1)).alias("faturas"),
@@ -137,7 +149,7 @@ def start_usage_append(spark: SparkSession, source_dir: str, out_dir: str, check
     def process(batch: DataFrame, batch_id: int) -> None:
         good, bad = conform_usage(batch)
         overwrite_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_dir, ["batch_id"])
-        _store(_unseen(good, usage_dir, ["uso_mensal_id"], batch_id), usage_dir, batch_id)
+        _store(_unseen(good, usage_dir, ["uso_mensal_id"], batch_id, _readable_months(batch)), usage_dir, batch_id)
 
     return _start(raw_stream(spark, source_dir, "fato_uso_mensal", files_per_batch), checkpoint_dir, process,
                   available_now=available_now)
@@ -151,7 +163,7 @@ def start_tickets_daily(spark: SparkSession, source_dir: str, out_dir: str, chec
 
     def process(batch: DataFrame, batch_id: int) -> None:
         good = conform_tickets(batch).withColumn("mes", month_label("data_abertura"))
-        new = _unseen(good, tickets_dir, ["ticket_id"], batch_id).persist()
+        new = _unseen(good, tickets_dir, ["ticket_id"], batch_id, batch.select(month_label("data_abertura").alias("mes"))).persist()
         _store(new, tickets_dir, batch_id)
         sums = new.groupBy("data_abertura", category_or_unknown("categoria").alias("categoria")).agg(
             F.count(F.lit(1)).alias("abertos"),
@@ -185,8 +197,8 @@ def start_watch_list(spark: SparkSession, sources: Mapping[str, str], out_dir: s
     def process(batch: DataFrame, batch_id: int) -> None:
         unreadable = batch.where("mes is null").drop("mes").withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(unreadable, quarantine_dir, ["batch_id"])
-        rows = batch.where("mes is not null").drop("linha").dropDuplicates(["sinal", "id"])
-        new = _unseen(rows, seen_dir, ["sinal", "id"], batch_id).persist()
+        arrived = batch.where("mes is not null").drop("linha")
+        new = _unseen(arrived.dropDuplicates(["sinal", "id"]), seen_dir, ["sinal", "id"], batch_id, arrived).persist()
         _store(new, seen_dir, batch_id)
         counts = count_warnings(new)
         _store(counts, sums_dir, batch_id)
