@@ -1,5 +1,7 @@
 import os
 
+from churnlens.operators.conform import conform_payments
+from churnlens.sources.tables import RAW_SCHEMAS
 from churnlens.streaming import jobs
 
 
@@ -8,3 +10,10 @@ def test_a_batch_writes_one_file_a_month(spark, scratch):
     jobs._store(rows, scratch, 0)
     files = [f for _, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]
     assert len(files) == 12 and spark.read.parquet(scratch).count() == 400
+
+
+def test_facts_are_dealt_by_id_before_they_are_grouped(spark):
+    row = [(1, 1, "2024-05", 1.0, 1.0, 0, True)]
+    good, _ = conform_payments(spark.createDataFrame(row, RAW_SCHEMAS["fato_pagamentos"]))
+    plan = good._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
