@@ -92,11 +92,13 @@ def unbilled_months(current: DataFrame, invoices: DataFrame) -> DataFrame:
     held = changed.select(
         "customer_id", "m", F.sum("d").over(order).alias("vivos"), F.add_months(F.lead("m").over(order), -1).alias("ate")
     ).where("vivos > 0")
-    live = held.select(
-        "customer_id", F.explode(month_sequence(F.greatest("m", lo), F.least("ate", hi))).alias("m"), "vivos", F.lit(0).alias("faturas")
+    # One row per customer and month already, so invoices are looked up, not added up with it.
+    live = held.select("customer_id", F.explode(month_sequence(F.greatest("m", lo), F.least("ate", hi))).alias("m"), "vivos")
+    paid = billed.withColumnRenamed("customer_id", "pagador").withColumnRenamed("m", "pago")
+    same = F.col("customer_id").eqNullSafe(F.col("pagador")) & (F.col("m") == F.col("pago"))
+    counts = live.join(paid, same, "left").select(
+        "customer_id", "m", F.col("vivos").alias("contratos_vivos"), F.coalesce("faturas", F.lit(0)).alias("faturas")
     )
-    both = live.unionByName(billed.withColumn("vivos", F.lit(0)))
-    counts = both.groupBy("customer_id", "m").agg(F.sum("vivos").alias("contratos_vivos"), F.sum("faturas").alias("faturas"))
     return counts.where("contratos_vivos > faturas").select(
         "customer_id", month_label("m").alias("mes"), "contratos_vivos", "faturas", (F.col("contratos_vivos") - F.col("faturas")).alias("faltantes")
     )

@@ -1,6 +1,8 @@
+import datetime as dt
 import os
 
 from churnlens.operators.conform import conform_payments
+from churnlens.operators.revenue import unbilled_months
 from churnlens.sources.tables import RAW_SCHEMAS
 from churnlens.streaming import jobs
 
@@ -17,3 +19,10 @@ def test_facts_are_dealt_by_id_before_they_are_grouped(spark):
     good, _ = conform_payments(spark.createDataFrame(row, RAW_SCHEMAS["fato_pagamentos"]))
     plan = good._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_live_months_are_not_added_up_with_invoices(spark):
+    contracts = spark.createDataFrame([(1, dt.date(2024, 1, 5), None)], "customer_id long, data_inicio date, data_cancelamento date")
+    found = unbilled_months(contracts, spark.createDataFrame([(1, "2024-01"), (1, "2024-03")], "customer_id long, mes string"))
+    assert [tuple(r) for r in found.collect()] == [(1, "2024-02", 1, 0, 1)]
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
