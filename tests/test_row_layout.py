@@ -1,7 +1,9 @@
 import datetime as dt
 import os
+import random
 
 from churnlens.operators.conform import conform_payments
+from churnlens.operators.model import usage_segments
 from churnlens.operators.revenue import unbilled_months
 from churnlens.sources.tables import RAW_SCHEMAS
 from churnlens.streaming import jobs
@@ -26,3 +28,15 @@ def test_live_months_are_not_added_up_with_invoices(spark):
     found = unbilled_months(contracts, spark.createDataFrame([(1, "2024-01"), (1, "2024-03")], "customer_id long, mes string"))
     assert [tuple(r) for r in found.collect()] == [(1, "2024-02", 1, 0, 1)]
     assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_segments_do_not_depend_on_the_order_of_rows(spark):
+    dice = random.Random(5)
+    kinds = "customer_id long, dados_consumidos_gb double, minutos_utilizados long, sms_enviados long, roaming_minutos long"
+    rows = [(i, float(dice.randrange(50)), dice.randrange(400), dice.randrange(20), dice.randrange(9)) for i in range(300)]
+    base = spark.createDataFrame([(1, "ativo")], "customer_id long, status_churn string")
+
+    def sizes(usage):
+        return [r.clientes for r in usage_segments(spark.createDataFrame(usage, kinds), base).collect()]
+
+    assert sizes(rows) == sizes(rows[::-1])
