@@ -113,14 +113,13 @@ def primary_key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """References without a parent row. Both sides are counted per key in one aggregate, so no join has to sort them."""
     frames = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        refs = tables[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("k")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        keys = tables[parent].select(F.col(pcol).alias("k")).distinct()
-        orphans = refs.join(keys, on="k", how="left_anti")
-        one = orphans.agg(F.sum("n").alias("linhas"), F.count(F.lit(1)).alias("chaves"))
+        refs = tables[child].where(F.col(ccol).isNotNull()).select(F.col(ccol).alias("k"), F.lit(1).alias("n"))
+        keys = tables[parent].select(F.col(pcol).alias("k"), F.lit(0).alias("n"))
+        per_key = refs.unionByName(keys).groupBy("k").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+        one = per_key.where("least = 1").agg(F.sum("n").alias("linhas"), F.count(F.lit(1)).alias("chaves"))
         frames.append(
             one.select(
                 F.lit(f"{child}.{ccol} -> {parent}.{pcol}").alias("relacao"),

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import random
 
+from churnlens.operators.audits import foreign_key_counts
 from churnlens.operators.conform import conform_payments
 from churnlens.operators.model import usage_segments
 from churnlens.operators.revenue import unbilled_months
@@ -40,3 +41,12 @@ def test_segments_do_not_depend_on_the_order_of_rows(spark):
         return [r.clientes for r in usage_segments(spark.createDataFrame(usage, kinds), base).collect()]
 
     assert sizes(rows) == sizes(rows[::-1])
+
+
+def test_orphans_are_counted_without_a_join(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+    tables["dim_clientes"] = spark.createDataFrame([(1,), (1,), (4,), (None,)], "customer_id long")
+    tables["fato_tickets"] = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "customer_id long")
+    found = foreign_key_counts(tables)
+    assert {r.relacao: (r.linhas_orfas, r.chaves_orfas) for r in found.collect()}["fato_tickets.customer_id -> dim_clientes.customer_id"] == (3, 2)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
