@@ -5,6 +5,7 @@ import random
 from churnlens.operators.audits import foreign_key_counts
 from churnlens.operators.conform import conform_payments
 from churnlens.operators.model import usage_segments
+from churnlens.operators.operations import winbacks
 from churnlens.operators.revenue import unbilled_months
 from churnlens.sources.tables import RAW_SCHEMAS
 from churnlens.streaming import jobs
@@ -50,3 +51,13 @@ def test_orphans_are_counted_without_a_join(spark):
     found = foreign_key_counts(tables)
     assert {r.relacao: (r.linhas_orfas, r.chaves_orfas) for r in found.collect()}["fato_tickets.customer_id -> dim_clientes.customer_id"] == (3, 2)
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_winbacks_read_contracts_once(spark):
+    day = dt.date(2024, 5, 1)
+    # Customer 2 has one contract, which ends before it starts: no other contract follows it.
+    rows = [(1, 1, day, day), (2, 1, day + dt.timedelta(9), None), (3, 1, day + dt.timedelta(9), None), (4, 2, day, day - dt.timedelta(1))]
+    contracts = spark.createDataFrame(rows, "contrato_id long, customer_id long, data_inicio date, data_cancelamento date")
+    found = winbacks(contracts)
+    assert [tuple(r) for r in found.collect()] == [(1, day, day + dt.timedelta(9), 9, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
