@@ -55,6 +55,12 @@ def _at_cuts(rows: DataFrame, cuts: Sequence[dt.date]) -> DataFrame:
     return rows.withColumn("corte", F.explode(F.array(*[F.lit(c) for c in cuts])))
 
 
+def months_before(cuts: Sequence[dt.date]) -> list[str]:
+    """The labels of the three months before each cut, whose facts are known at it."""
+    numbers = {cut.year * 12 + cut.month - 1 - ago for cut in cuts for ago in (1, 2, 3)}
+    return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in sorted(numbers)]
+
+
 def _live() -> Column:
     started = F.col("data_inicio") < F.col("corte")
     return started & (F.col("data_cancelamento").isNull() | (F.col("data_cancelamento") >= F.col("corte")))
@@ -64,10 +70,12 @@ def customers_at_cuts(contracts: DataFrame, invoices: DataFrame, usage: DataFram
     """What was known about each customer at each cut: ``customer_id``, ``corte`` and the features it gives."""
     late = F.coalesce(F.col("dias_atraso") > 0, F.lit(False))
     unpaid = F.coalesce(~F.col("foi_pago"), F.lit(False))
-    billed = invoices.groupBy("customer_id", "mes").agg(
+    # Said before the facts are summed, so that Spark drops other months where it reads them.
+    recent = F.col("mes").isin(months_before(cuts))
+    billed = invoices.where(recent).groupBy("customer_id", "mes").agg(
         F.count(F.lit(1)).alias("faturas"), F.count_if(late | unpaid).alias("atrasadas"), F.count_if(unpaid).alias("nao_pagas")
     )
-    used = usage.groupBy("customer_id", "mes").agg(
+    used = usage.where(recent).groupBy("customer_id", "mes").agg(
         F.count(F.lit(1)).alias("usos"),
         F.count_if(F.col("congestao_rede") == "alta").alias("congestionados"),
         F.sum("dados_consumidos_gb").cast("double").alias("dados"),
@@ -87,6 +95,8 @@ def customers_at_cuts(contracts: DataFrame, invoices: DataFrame, usage: DataFram
     held = held.groupBy("customer_id", "corte").agg(F.count_if(_live()).alias("vivos"), F.count_if(lost).alias("cancelados"))
 
     facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [months, asked, held])
+    # Dealt out first: summing where they are would hold most customers of a task in memory and save few rows.
+    facts = facts.repartition(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id", "corte")
 
     def total(column: str, months: Sequence[int] = (1, 2, 3)) -> Column:
         return F.sum(F.when(F.col("ha_meses").isin(*months), F.col(column)))

@@ -4,6 +4,7 @@ import random
 
 from churnlens.operators.audits import foreign_key_counts
 from churnlens.operators.conform import conform_payments
+from churnlens.operators.forecast import customers_at_cuts
 from churnlens.operators.model import usage_segments
 from churnlens.operators.operations import winbacks
 from churnlens.operators.revenue import unbilled_months
@@ -61,3 +62,14 @@ def test_winbacks_read_contracts_once(spark):
     found = winbacks(contracts)
     assert [tuple(r) for r in found.collect()] == [(1, day, day + dt.timedelta(9), 9, 2)]
     assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_forecast_drops_other_months_before_it_sums_invoices(spark):
+    facts = [spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ("fato_pagamentos", "fato_uso_mensal", "fato_tickets")]
+    invoices, usage = (f.withColumnRenamed("ano_mes", "mes") for f in facts[:2])
+    invoices = invoices.union(spark.createDataFrame([(1, 1, f"2024-{m:02d}", 1.0, 1.0, 0, False) for m in range(1, 13)], invoices.schema))
+    contracts = spark.createDataFrame([(1, dt.date(2020, 1, 1), None)], "customer_id long, data_inicio date, data_cancelamento date")
+    found = customers_at_cuts(contracts, invoices, usage, facts[2], [dt.date(2024, 2, 9)])
+    assert [(r.customer_id, r.nao_pagas_3m) for r in found.collect()] == [(1, 1.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "2023-11,2023-12,2024-01" in plan.replace(", ", ",")
