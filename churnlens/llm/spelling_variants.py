@@ -67,7 +67,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """Every ordered pair (``word``, ``near``, ``near_n``) of ``words`` (``word``, ``n``) at an edit distance of one."""
     keyed = words.select("word", "n", F.explode(bind(_elements(F.col("word")), lambda e: _signatures(F.col("word"), e))).alias("key"))
     other = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = keyed.join(other, "key").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    # Spark takes a word with its signatures to be as small as the word, and would broadcast them all through the driver.
+    pairs = keyed.join(other.hint("merge"), "key").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     back = pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.select("word", "near", "near_n").union(back)

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import random
 
+from churnlens.llm.spelling_variants import near_words
 from churnlens.operators.audits import foreign_key_counts
 from churnlens.operators.conform import conform_payments
 from churnlens.operators.forecast import customers_at_cuts
@@ -45,6 +46,12 @@ def test_segments_do_not_depend_on_the_order_of_rows(spark):
     assert sizes(rows) == sizes(rows[::-1])
 
 
+def test_signatures_of_words_are_never_broadcast(spark):
+    found = near_words(spark.createDataFrame([("casas", 9), ("casa", 5), ("mesas", 3)], "word string, n long"))
+    assert {tuple(r) for r in found.collect()} == {("casas", "casa", 5), ("casa", "casas", 9)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_orphans_are_counted_without_a_join(spark):
     tables = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
     tables["dim_clientes"] = spark.createDataFrame([(1,), (1,), (4,), (None,)], "customer_id long")
