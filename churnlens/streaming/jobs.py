@@ -206,7 +206,7 @@ def start_watch_list(spark: SparkSession, sources: Mapping[str, str], out_dir: s
         new.unpersist()
         if touched:
             so_far = spark.read.parquet(sums_dir).where((F.col("batch_id") <= batch_id) & F.col("mes").isin(touched))
-            overwrite_partitions(watch_list(so_far, least), report_dir, ["mes"])
+            overwrite_partitions(watch_list(so_far, least).hint("rebalance", "mes"), report_dir, ["mes"])
 
     facts = [raw_stream(spark, sources[t], t, files_per_batch) for t in ("fato_pagamentos", "fato_uso_mensal", "fato_tickets")]
     return _start(warning_rows(*facts), checkpoint_dir, process, available_now=available_now)

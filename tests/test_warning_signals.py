@@ -71,3 +71,12 @@ def test_a_stopped_batch_counts_once(spark, scratch, monkeypatch, after):
             _run(spark, scratch)
     monkeypatch.setattr(jobs, "overwrite_partitions", write)
     assert _run(spark, scratch) == EXPECTED
+
+
+def test_the_list_has_one_file_a_month(spark, scratch):
+    invoices = [(i, i, f"2024-{i % 12 + 1:02d}", 10.0, 10.0, 3, True) for i in range(240)]
+    tickets = [(i, i, dt.date(2024, i % 12 + 1, 5), None, "rede", "aberto", None) for i in range(240)]
+    _deliver(spark, scratch, {"fato_pagamentos": invoices, "fato_tickets": tickets})
+    assert len(_run(spark, scratch)) == 240
+    files = [f for _, _, names in os.walk(f"{scratch}/out/report") for f in names if f.endswith(".parquet")]
+    assert len(files) == 12
