@@ -4,7 +4,8 @@ import random
 
 from churnlens.llm.spelling_variants import near_words
 from churnlens.operators.audits import foreign_key_counts
-from churnlens.operators.conform import conform_payments
+from churnlens.operators.conform import conform_payments, conform_usage
+from churnlens.operators.drivers import invoice_month_stats, usage_month_stats
 from churnlens.operators.forecast import customers_at_cuts
 from churnlens.operators.model import usage_segments
 from churnlens.operators.operations import winbacks
@@ -27,6 +28,19 @@ def test_facts_are_dealt_by_id_before_they_are_grouped(spark):
     assert "HashAggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
 
 
+def test_facts_are_dealt_by_customer_and_month_before_they_are_summed(spark):
+    invoices = [(i, 1, "2024-05", 1.0, 1.0, i, i > 1) for i in (1, 2, 3)]
+    usage = [(i, 1, "2024-05", None, i, 0, 0, "alta") for i in (1, 2, 3)]
+    good, _ = conform_payments(spark.createDataFrame(invoices, RAW_SCHEMAS["fato_pagamentos"]))
+    used, _ = conform_usage(spark.createDataFrame(usage, RAW_SCHEMAS["fato_uso_mensal"]))
+    found = invoice_month_stats(good), usage_month_stats(used)
+    for stats in found:
+        steps = stats._jdf.queryExecution().executedPlan().toString().split("Exchange")
+        assert len(steps) == 3 and "partial_sum" in steps[0] and "sum(" not in steps[1]
+    assert [(r.faturas, r.faturas_nao_pagas, r.soma_atraso) for r in found[0].collect()] == [(3, 1, 6)]
+    assert [(r.linhas_uso, r.minutos) for r in found[1].collect()] == [(3, 6)]
+
+
 def test_live_months_are_not_added_up_with_invoices(spark):
     contracts = spark.createDataFrame([(1, dt.date(2024, 1, 5), None)], "customer_id long, data_inicio date, data_cancelamento date")
     found = unbilled_months(contracts, spark.createDataFrame([(1, "2024-01"), (1, "2024-03")], "customer_id long, mes string"))
