@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,7 @@ from churnlens.llm.word_hashes import blocks, small_batches
 CLASSES = 64
 SYMBOLS = 1024  # words that the network predicts one by one
 COUNTED = 200_000  # most frequent words whose counts travel with the tasks
+HEAD_BITS = 20  # of a hash, by which it is looked up
 END = np.uint64(1)  # hash of the end token
 TRAINERS = 6  # at least
 TRAINER_TOKENS = 4_000_000  # a further trainer joins for each so many tokens
@@ -44,13 +46,13 @@ LONGEST_STREAM = 2_000_000  # tokens a trainer holds at a time
 
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, class and text number of every token; the end token is the last of its text."""
-    parts = [(b.text, b.words(), (b.data[b.end - 1].astype(int) * 37 + b.data[b.end - 2]) % CLASSES) for b in blocks(texts)]
-    ends = np.arange(len(texts))
-    number = np.concatenate([*(p[0] for p in parts), ends])
-    order = np.argsort(number, kind="stable")
-    hashes = np.concatenate([*(p[1] for p in parts), np.full(len(texts), END)])
-    classes = np.concatenate([*(p[2] for p in parts), np.zeros(len(texts), int)])
-    return hashes[order], classes[order], number[order]
+    # The class is taken modulo CLASSES, which divides 256, so bytes may overflow.
+    parts = [(b.text, b.words(), (b.data[b.end - 1] * np.uint8(37) + b.data[b.end - 2]) % np.uint8(CLASSES)) for b in blocks(texts)]
+    number, words, kinds = (np.concatenate([*(p[k] for p in parts), np.zeros(0, kind)]) for k, kind in enumerate((int, np.uint64, np.uint8)))
+    at = np.arange(len(number)) + number  # each earlier text has an end token too
+    hashes, classes = np.full(len(number) + len(texts), END), np.zeros(len(number) + len(texts), np.uint8)
+    hashes[at], classes[at] = words, kinds
+    return hashes, classes, np.repeat(np.arange(len(texts)), np.bincount(number, minlength=len(texts)) + 1)
 
 
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -84,12 +86,24 @@ class Vocabulary:
     def end(self) -> int:
         return int(self.symbols[np.searchsorted(self.tokens, END)])
 
+    @cached_property
+    def heads(self) -> np.ndarray:
+        """Where the tokens with each value of the first ``HEAD_BITS`` bits begin."""
+        return np.searchsorted(self.tokens, np.arange(1 << HEAD_BITS, dtype=np.uint64) << np.uint64(64 - HEAD_BITS))
+
     def look_up(self, hashes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbols, and counts where they are in the table (else -1)."""
-        at = np.searchsorted(self.tokens, hashes).clip(max=len(self.tokens) - 1)
-        held = self.tokens[at] == hashes
-        symbols = np.where(held, self.symbols[at], -1)
-        return np.where(symbols < 0, self.first[classes], symbols), np.where(held, self.counts[at], -1)
+        last = len(self.tokens) - 1
+        at = np.minimum(self.heads.take(hashes >> np.uint64(64 - HEAD_BITS)), last)
+        ahead = np.flatnonzero(self.tokens.take(at) < hashes)
+        while len(ahead):  # few tokens share their first bits
+            at[ahead] += 1
+            ahead = ahead[at[ahead] <= last]
+            ahead = ahead[self.tokens[at[ahead]] < hashes[ahead]]
+        at = np.minimum(at, last)
+        held = self.tokens.take(at) == hashes
+        symbols = np.where(held, self.symbols.take(at), -1)
+        return np.where(symbols < 0, self.first.take(classes), symbols), np.where(held, self.counts.take(at), -1)
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -134,11 +148,24 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit_network(docs: DataFrame, vocabulary: Vocabulary, doc: str = "doc_id", text: str = "text") -> Network:
-    """Train on all ``docs``: ``PASSES`` rounds of parallel trainers whose weights are averaged."""
+    """Train on all ``docs``: ``PASSES`` rounds of parallel trainers whose weights are averaged.
+
+    Texts are split into tokens once; the passes read their symbols, which take two bytes each.
+    """
     bound_batches(docs)
     start = start_network(vocabulary.weights, vocabulary.first)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in small_batches(batches, BATCH_CHARS):
+            hashes, classes, number = _tokens(b.text)
+            symbols = vocabulary.look_up(hashes, classes)[0].astype(np.int16)
+            cuts = np.cumsum(np.bincount(number, minlength=len(b)))[:-1]
+            yield pd.DataFrame({"key": b.key, "symbols": [x.tobytes() for x in np.split(symbols, cuts)]})
+
     rows = docs.select(F.col(doc).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    shared = rows.repartition(trainers_for(vocabulary.total), F.xxhash64("doc_id", "text")).select("text")
+    keyed = rows.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    encoded = written(keyed.mapInPandas(encode, "key long, symbols binary"), "token-symbols")
+    shared = encoded.repartition(trainers_for(vocabulary.total), "key").select("symbols")
 
     def trainer(weights: np.ndarray):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,15 +177,16 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, doc: str = "doc_id", te
                     history = train(net, stream, vocabulary.end, vocabulary.first, history)
                 seen += len(stream)
 
-            held: list[np.ndarray] = []
+            held, size = [], 0
             for b in batches:
-                hashes, classes, _ = _tokens(b.text)
-                held.append(vocabulary.look_up(hashes, classes)[0])
-                if sum(map(len, held)) > LONGEST_STREAM:
-                    learn(np.concatenate(held))
-                    held = []
+                for symbols in b.symbols:
+                    held.append(symbols)
+                    size += len(symbols) // 2
+                    if size > LONGEST_STREAM:
+                        learn(np.frombuffer(b"".join(held), np.int16).astype(int))
+                        held, size = [], 0
             if held:
-                learn(np.concatenate(held))
+                learn(np.frombuffer(b"".join(held), np.int16).astype(int))
             if seen:
                 parts = np.array_split(np.frombuffer(net.to_bytes(), np.float32), PARTS)
                 number = TaskContext.get().partitionId()

@@ -61,74 +61,137 @@ def start_network(weights: np.ndarray, first: np.ndarray) -> Network:
     )
 
 
-def _step(net: Network, symbols: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    x, g = net.inputs[symbols], h @ net.recurrent
-    gates = x[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN]
-    gates *= 0.5  # a logistic function, by way of the faster tanh
-    np.tanh(gates, out=gates)
-    gates *= 0.5
-    gates += 0.5
-    z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    n = np.tanh(x[:, 2 * HIDDEN :] + r * g[:, 2 * HIDDEN :])
-    return n + z * (h - n), z, r, n, g[:, 2 * HIDDEN :]
+def _forward(net: Network, symbols: np.ndarray, going: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Run all lanes from state ``h`` over ``symbols`` (step, lane); all arrays returned are (step, unit, lane).
 
-
-def _scores(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    x = states @ weights.T
-    x += bias
-    return np.minimum(x, 80, out=x)  # the exponential must stay finite
-
-
-def _chosen(x: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """Log-softmax of ``x`` at one column per row. Overwrites ``x``."""
-    own = x[np.arange(len(x)), column]
-    return own - np.log(np.exp(x, out=x).sum(axis=1))
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    return x
+    These are the states after each step, the gates followed by what the state adds
+    to the candidate, and the candidates. Where ``going`` is 0 a text begins, with an
+    empty state.
+    """
+    steps, lanes = symbols.shape
+    half = np.repeat(np.float32([0.5, 1]), [2 * HIDDEN, HIDDEN])  # a logistic function, by way of the faster tanh
+    inputs = np.ascontiguousarray((net.inputs * half).take(symbols, axis=0).transpose(0, 2, 1))
+    recurrent = np.ascontiguousarray((net.recurrent * half).T)
+    after, candidates = np.empty((2, steps, HIDDEN, lanes), np.float32)
+    gates = np.empty((steps, 3 * HIDDEN, lanes), np.float32)
+    begins = (going == 0).any(axis=1).tolist()
+    for x, all_gates, n, state, begin, go in zip(inputs, gates, candidates, after, begins, going):
+        if begin:
+            h = h * go
+        np.matmul(recurrent, h, out=all_gates)
+        zr = all_gates[: 2 * HIDDEN]
+        zr += x[: 2 * HIDDEN]
+        np.tanh(zr, out=zr)
+        zr *= 0.5
+        zr += 0.5
+        np.multiply(zr[HIDDEN:], all_gates[2 * HIDDEN :], out=n)
+        n += x[2 * HIDDEN :]
+        np.tanh(n, out=n)
+        np.subtract(h, n, out=state)
+        state *= zr[:HIDDEN]
+        state += n
+        h = state
+    return after, gates, candidates
+
+
+def _backward(net: Network, going: np.ndarray, by_state: np.ndarray, was: np.ndarray, gates: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients by input (step, unit, lane) and by recurrent weights, from those by the state after each step.
+
+    ``was`` holds the states before each step. Overwrites ``by_state``.
+    """
+    z, r, g = np.split(gates, 3, axis=1)
+    rest, slopes = 1 - z, np.empty((len(was), 3, *was.shape[1:]), np.float32)
+    by_candidate = rest - rest * n * n
+    slopes[:, 0] = (was - n) * z * rest
+    slopes[:, 2] = by_candidate * r
+    slopes[:, 1] = slopes[:, 2] * (1 - r) * g
+    by_gate, back = np.empty_like(gates), np.zeros_like(was[0])
+    begins = (going == 0).any(axis=1).tolist()
+    for t in range(len(was) - 1, -1, -1):
+        d = by_state[t]
+        d += back
+        np.multiply(slopes[t], d, out=by_gate[t].reshape(slopes[t].shape))
+        np.matmul(net.recurrent, by_gate[t], out=back)
+        back += d * z[t]
+        if begins[t]:
+            back *= going[t]
+    by_recurrent = np.matmul(was, by_gate.transpose(0, 2, 1)).sum(axis=0)
+    np.multiply(by_state, by_candidate, out=by_gate[:, 2 * HIDDEN :])
+    return by_gate, by_recurrent
+
+
+def _exponentials(x: np.ndarray) -> np.ndarray:
+    if x.max() > 80:  # they must stay finite
+        np.minimum(x, 80, out=x)
+    return np.exp(x, out=x)
 
 
 class Predictor:
-    """Log-probabilities of target symbols given states, and their gradients."""
+    """Log-probabilities of target symbols given states, and their gradients.
+
+    Rows are put in order of their target's class, so that each class is one matrix
+    product. States get a further unit that is always 1, whose weights are the biases.
+    """
 
     def __init__(self, first: np.ndarray):
-        self.first = first
-        self.class_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        self.first, self.size = first, np.diff(first)
+        self.class_of = np.repeat(np.arange(len(first) - 1), self.size)
+        self.ones = np.ones(len(first) - 1, np.float32)  # sums rows faster than ``sum``
+
+    def _scores(self, net: Network, states: np.ndarray, targets: np.ndarray):
+        """Order of the rows, their states and classes, the scores of all classes and of each row's words.
 
-    def groups(self, targets: np.ndarray):
-        """Rows whose target class has several symbols, by class."""
+        The words' scores stand one row after the other. Also where each row begins, where
+        its target is, and per class its rows, words and scores.
+        """
         c = self.class_of[targets]
-        order = np.argsort(c, kind="stable")
-        edges = np.flatnonzero(np.diff(c[order], prepend=-1, append=-1))
-        for a, b in zip(edges[:-1], edges[1:]):
-            low, high = self.first[c[order[a]]], self.first[c[order[a]] + 1]
-            if high - low > 1:
-                yield order[a:b], low, high
+        order = np.argsort(c.astype(np.int16), kind="stable")
+        c = c[order]
+        with_one = np.ones((len(states), HIDDEN + 1), np.float32)
+        with_one[:, :-1] = states.take(order, axis=0)
+        weights = np.column_stack([net.words, net.word_bias])
+        ends = np.cumsum(self.size[c])
+        begins = ends - self.size[c]
+        scores, groups = np.empty(ends[-1], np.float32), []
+        edges = np.flatnonzero(c[1:] != c[:-1]) + 1
+        for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(c)]):
+            rows, words = slice(a, b), slice(self.first[c[a]], self.first[c[a] + 1])
+            part = scores[begins[a] : ends[b - 1]].reshape(b - a, -1)
+            np.matmul(with_one[rows], weights[words].T, out=part)
+            groups.append((rows, words, part))
+        by_class = with_one @ np.column_stack([net.classes, net.class_bias]).T
+        return order, with_one, c, by_class, scores, begins, begins + targets[order] - self.first[c], groups
 
     def log_probability(self, net: Network, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        out = _chosen(_scores(states, net.classes, net.class_bias), self.class_of[targets])
-        for who, low, high in self.groups(targets):
-            out[who] += _chosen(_scores(states[who], net.words[low:high], net.word_bias[low:high]), targets[who] - low)
+        order, _, c, x, y, begins, at, _ = self._scores(net, states, targets)
+        own = np.minimum(x[np.arange(len(x)), c], 80) + np.minimum(y[at], 80)
+        out = np.empty_like(own)
+        out[order] = own - np.log(_exponentials(x) @ self.ones) - np.log(np.add.reduceat(_exponentials(y), begins))
         return out
 
     def gradients(self, net: Network, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of the mean loss by state, classes, class bias, words and word bias."""
-        rows, scale = np.arange(len(targets)), np.float32(1 / len(targets))
-        p = _softmax(_scores(states, net.classes, net.class_bias))
-        p[rows, self.class_of[targets]] -= 1
-        p *= scale
-        by_state = p @ net.classes
-        words, bias = np.zeros_like(net.words), np.zeros_like(net.word_bias)
-        for who, low, high in self.groups(targets):
-            q = _softmax(_scores(states[who], net.words[low:high], net.word_bias[low:high]))
-            q[rows[: len(who)], targets[who] - low] -= 1
-            q *= scale
-            by_state[who] += q @ net.words[low:high]
-            words[low:high], bias[low:high] = q.T @ states[who], q.sum(axis=0)
-        return by_state, p.T @ states, p.sum(axis=0), words, bias
+        scale = np.float32(1 / len(targets))
+        order, states, c, p, q, begins, at, groups = self._scores(net, states, targets)
+        _exponentials(p)
+        p *= (scale / (p @ self.ones))[:, None]
+        p[np.arange(len(p)), c] -= scale
+        _exponentials(q)
+        q *= np.repeat(scale / np.add.reduceat(q, begins), self.size[c])
+        q[at] -= scale
+        by_row, by_word = np.empty((len(p), HIDDEN), np.float32), np.zeros((len(net.words), HIDDEN + 1), np.float32)
+        for rows, words, part in groups:
+            np.matmul(part, net.words[words], out=by_row[rows])
+            np.matmul(part.T, states[rows], out=by_word[words])
+        by_row += p @ net.classes
+        by_class, by_state = p.T @ states, np.empty_like(by_row)
+        by_state[order] = by_row
+        return by_state, by_class[:, :-1], by_class[:, -1], by_word[:, :-1], by_word[:, -1]
+
+
+def _rows(x: np.ndarray) -> np.ndarray:
+    """(step, unit, lane) as one row per step and lane."""
+    return x.transpose(0, 2, 1).reshape(-1, x.shape[1])
 
 
 def train(net: Network, stream: np.ndarray, end: int, first: np.ndarray, history: list[np.ndarray] | None = None) -> list[np.ndarray]:
@@ -143,38 +206,23 @@ def train(net: Network, stream: np.ndarray, end: int, first: np.ndarray, history
         return history
     lanes = stream[: LANES * length].reshape(LANES, length).T
     before = np.vstack([np.full(LANES, end), lanes[:-1]])
-    h = np.zeros((LANES, HIDDEN), np.float32)
+    h = np.zeros((HIDDEN, LANES), np.float32)
     for at in range(0, length, WINDOW):
-        x, y, kept = before[at : at + WINDOW], lanes[at : at + WINDOW], []
-        for symbols in x:
-            h = h * (symbols != end)[:, None].astype(np.float32)
-            after, *rest = _step(net, symbols, h)
-            kept.append((h, *rest))
-            h = after
-        states = np.array([*(k[0] for k in kept[1:]), h])
-        for t in range(len(x) - 1):  # the state as it left the step, before a new text cleared it
-            z, n = kept[t][1], kept[t][3]
-            states[t] = n + z * (kept[t][0] - n)
-        by_state, *output = predictor.gradients(net, states.reshape(-1, HIDDEN), y.ravel())
-        by_state = by_state.reshape(states.shape)
-        by_input, by_recurrent = np.empty((*x.shape, 3 * HIDDEN), np.float32), np.zeros_like(net.recurrent)
-        back = np.zeros_like(h)
-        for t in range(len(x) - 1, -1, -1):
-            was, z, r, n, g = kept[t]
-            d = back + by_state[t]
-            dn = d * (1 - z) * (1 - n * n)
-            dz, dr = d * (was - n) * z * (1 - z), dn * g * r * (1 - r)
-            by_input[t] = np.hstack([dz, dr, dn])
-            by_gate = np.hstack([dz, dr, dn * r])
-            by_recurrent += was.T @ by_gate
-            back = (d * z + by_gate @ net.recurrent.T) * (x[t] != end)[:, None]
+        x, y = before[at : at + WINDOW], lanes[at : at + WINDOW]
+        going = (x != end).astype(np.float32)
+        after, gates, candidates = _forward(net, x, going, h)
+        was, h = np.concatenate([h[None], after[:-1]]) * going[:, None], after[-1]
+        by_state, *output = predictor.gradients(net, _rows(after), y.ravel())
+        by_state = np.ascontiguousarray(by_state.reshape(*x.shape, HIDDEN).transpose(0, 2, 1))
+        by_input, by_recurrent = _backward(net, going, by_state, was, gates, candidates)
         symbols = x.ravel()
-        order = np.argsort(symbols, kind="stable")
+        order = np.argsort(symbols.astype(np.int16), kind="stable")
         starts = np.flatnonzero(np.diff(symbols[order], prepend=-1))
         used = symbols[order][starts]
-        summed = np.add.reduceat(by_input.reshape(-1, 3 * HIDDEN)[order], starts)
-        history[0][used] += summed**2
-        net.inputs[used] -= RATE * summed / np.sqrt(history[0][used])
+        summed = np.add.reduceat(np.ascontiguousarray(_rows(by_input).take(order, axis=0).T), starts, axis=1).T
+        squares = history[0][used] + summed**2
+        history[0][used] = squares
+        net.inputs[used] -= RATE * summed / np.sqrt(squares)
         for a, g, s in zip(net.arrays()[1:], [by_recurrent, *output], history[1:]):
             s += g * g
             a -= RATE * g / np.sqrt(s)
@@ -192,23 +240,16 @@ def score_texts(net: Network, texts: list[np.ndarray], end: int, first: np.ndarr
     for a in range(0, len(order), LANE_TEXTS):
         group = order[a : a + LANE_TEXTS]
         lengths = np.array([len(texts[i]) for i in group])
-        h, last = np.zeros((len(group), HIDDEN), np.float32), np.full(len(group), end)
+        h, last = np.zeros((HIDDEN, len(group)), np.float32), np.full(len(group), end)
         for at in range(0, lengths[0], WINDOW):
             alive = int((lengths > at).sum())
-            window = np.full((WINDOW, alive), -1)
+            window = np.full((min(WINDOW, lengths[0] - at), alive), -1)
             for k in range(alive):
                 part = texts[group[k]][at : at + WINDOW]
                 window[: len(part), k] = part
-            h, last, states, targets, who = h[:alive], last[:alive], [], [], []
-            for y in window:
-                n = int((y >= 0).sum())
-                if not n:
-                    break
-                h = _step(net, last[:n], h[:n])[0]
-                states.append(h)
-                targets.append(y[:n])
-                who.append(group[:n])
-                last = y[:n]
-            found = predictor.log_probability(net, np.concatenate(states), np.concatenate(targets))
-            total += np.bincount(np.concatenate(who), found, len(total))
+            x = np.vstack([last[:alive], window[:-1]])
+            after = _forward(net, x, np.ones(x.shape, np.float32), h[:, :alive])[0]
+            h, last, held = after[-1], window[-1], window.ravel() >= 0  # a text that has ended is not looked at again
+            found = predictor.log_probability(net, _rows(after)[held], window.ravel()[held])
+            total += np.bincount(np.tile(group[:alive], len(window))[held], found, len(total))
     return total

@@ -83,6 +83,21 @@ def test_language_model_trains_on_every_training_document(spark, scratch, monkey
     assert given == [found.where("not held_out").count()]
 
 
+def test_language_model_splits_texts_once_for_all_passes(spark):
+    rows = spark.createDataFrame([(i, "the old house " * (i % 5)) for i in range(40)], "doc_id long, text string")
+    vocabulary = language_model.build_vocabulary(language_model.count_tokens(rows))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(len(b))
+            yield b
+
+    network = language_model.fit_network(rows.mapInPandas(counted, rows.schema), vocabulary)
+    assert language_model.PASSES > 1 and read.value == 40
+    assert np.isfinite(network.words).all()
+
+
 def test_quality_views(spark, small):
     found = quality_cotraining.quality_scores(spark, small).join(_labelled(spark, small, "quality"), "doc_id").where("held_out").toPandas()
     assert (found.kept == (found.truth == 1)).mean() > 0.95
